@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.plans import audits, careers, laps
 from paddock.plans.model import RacingModel
+from paddock.plans.quality_report import MART_CHECKS, STAGING_CHECKS, quality_report
 from paddock.sources.raw import folder_reader
 
 
@@ -88,3 +90,267 @@ def dim_constructors(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_circuits(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).dim_circuits
+
+
+# Season, career and team reports ---------------------------------------------------------------
+
+
+# Season shown by the single-season reports when none is given.
+DEFAULT_SEASON = 2024
+
+
+def driver_win_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return careers.driver_win_leaderboard(model(spark, root).dim_drivers)
+
+
+def constructor_win_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return careers.constructor_win_leaderboard(model(spark, root).dim_constructors)
+
+
+def nationality_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return careers.nationality_breakdown(model(spark, root).dim_drivers)
+
+
+def constructor_nationality_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return careers.constructor_nationality_breakdown(model(spark, root).dim_constructors)
+
+
+def driver_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return careers.driver_season_summary(m.fct_race_results, m.fct_driver_standings)
+
+
+def constructor_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return careers.constructor_season_summary(m.fct_race_results, m.fct_constructor_standings)
+
+
+def season_overview(spark: SparkSession, root: str) -> DataFrame:
+    return careers.season_overview(model(spark, root).fct_race_results)
+
+
+def career_progression(spark: SparkSession, root: str) -> DataFrame:
+    return careers.career_progression(model(spark, root).fct_race_results)
+
+
+def first_win(spark: SparkSession, root: str) -> DataFrame:
+    return careers.first_win(model(spark, root).fct_race_results)
+
+
+def longest_win_streak(spark: SparkSession, root: str) -> DataFrame:
+    return careers.longest_win_streak(model(spark, root).fct_race_results)
+
+
+def winner_age_records(spark: SparkSession, root: str) -> DataFrame:
+    return careers.winner_age_records(model(spark, root).fct_race_results)
+
+
+def pole_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return careers.pole_conversion(model(spark, root).fct_race_results)
+
+
+def positions_gained(spark: SparkSession, root: str) -> DataFrame:
+    return careers.positions_gained(model(spark, root).fct_race_results)
+
+
+def grid_slot_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return careers.grid_slot_outcomes(model(spark, root).stg_results)
+
+
+def constructor_reliability(spark: SparkSession, root: str) -> DataFrame:
+    return careers.constructor_reliability(model(spark, root).fct_race_results)
+
+
+def status_breakdown_by_season(spark: SparkSession, root: str) -> DataFrame:
+    return careers.status_breakdown_by_season(model(spark, root).fct_race_results)
+
+
+def dnf_cause_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return careers.dnf_cause_ranking(model(spark, root).fct_race_results)
+
+
+def era_constructor_dominance(spark: SparkSession, root: str) -> DataFrame:
+    return careers.era_constructor_dominance(model(spark, root).fct_race_results)
+
+
+def circuit_top_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return careers.circuit_top_drivers(model(spark, root).fct_race_results)
+
+
+def fastest_circuits(spark: SparkSession, root: str) -> DataFrame:
+    return careers.fastest_circuits(model(spark, root).fct_race_results)
+
+
+def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    return careers.teammate_head_to_head(model(spark, root).fct_race_results)
+
+
+def teammate_qualifying_duel(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return careers.teammate_qualifying_duel(m.stg_qualifying, m.stg_races)
+
+
+def race_winning_margin(spark: SparkSession, root: str) -> DataFrame:
+    return careers.race_winning_margin(model(spark, root).stg_results)
+
+
+def constructor_driver_roster(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return careers.constructor_driver_roster(m.stg_results, m.stg_races)
+
+
+def season_results_listing(spark: SparkSession, root: str, season_year: int = DEFAULT_SEASON
+                           ) -> DataFrame:
+    return careers.season_results_listing(model(spark, root).fct_race_results, season_year)
+
+
+def season_driver_champions(spark: SparkSession, root: str) -> DataFrame:
+    return careers.season_driver_champions(model(spark, root).fct_driver_standings)
+
+
+def season_constructor_champions(spark: SparkSession, root: str) -> DataFrame:
+    return careers.season_constructor_champions(model(spark, root).fct_constructor_standings)
+
+
+def championship_race_chart(spark: SparkSession, root: str, season_year: int = DEFAULT_SEASON
+                            ) -> DataFrame:
+    return careers.championship_race_chart(model(spark, root).fct_driver_standings, season_year)
+
+
+# Lap timing, qualifying and pit stops -----------------------------------------------------------
+
+def fastest_lap_per_race(spark: SparkSession, root: str) -> DataFrame:
+    return laps.fastest_lap_per_race(model(spark, root).raw("lap_times"))
+
+
+def circuit_lap_record(spark: SparkSession, root: str) -> DataFrame:
+    raw = model(spark, root).raw
+    return laps.circuit_lap_record(raw("lap_times"), raw("races"))
+
+
+def laps_led(spark: SparkSession, root: str) -> DataFrame:
+    raw = model(spark, root).raw
+    return laps.laps_led(raw("lap_times"), raw("races"))
+
+
+def lap_position_changes(spark: SparkSession, root: str) -> DataFrame:
+    return laps.lap_position_changes(model(spark, root).raw("lap_times"))
+
+
+def rolling_lap_pace(spark: SparkSession, root: str) -> DataFrame:
+    return laps.rolling_lap_pace(model(spark, root).raw("lap_times"))
+
+
+def lap_time_consistency(spark: SparkSession, root: str) -> DataFrame:
+    raw = model(spark, root).raw
+    return laps.lap_time_consistency(raw("lap_times"), raw("pit_stops"))
+
+
+def gap_to_leader_by_lap(spark: SparkSession, root: str) -> DataFrame:
+    return laps.gap_to_leader_by_lap(model(spark, root).raw("lap_times"))
+
+
+def lead_changes_per_race(spark: SparkSession, root: str) -> DataFrame:
+    return laps.lead_changes_per_race(model(spark, root).raw("lap_times"))
+
+
+def driver_lap_totals(spark: SparkSession, root: str) -> DataFrame:
+    return laps.driver_lap_totals(model(spark, root).raw("lap_times"))
+
+
+def lap_time_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    raw = model(spark, root).raw
+    return laps.lap_time_quantiles_approx(raw("lap_times"), raw("races"))
+
+
+def distinct_drivers_approx(spark: SparkSession, root: str) -> DataFrame:
+    raw = model(spark, root).raw
+    return laps.distinct_drivers_approx(raw("results"), raw("races"))
+
+
+def qualifying_gap_to_pole(spark: SparkSession, root: str) -> DataFrame:
+    return laps.qualifying_gap_to_pole(model(spark, root).stg_qualifying)
+
+
+def qualifying_vs_race(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return laps.qualifying_vs_race(m.stg_qualifying, m.stg_results)
+
+
+def pit_stop_strategy_mix(spark: SparkSession, root: str) -> DataFrame:
+    return laps.pit_stop_strategy_mix(model(spark, root).stg_pit_stops)
+
+
+def pit_stop_team_season(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return laps.pit_stop_team_season(m.stg_pit_stops, m.stg_results, m.stg_races)
+
+
+def weekend_format_by_season(spark: SparkSession, root: str) -> DataFrame:
+    return laps.weekend_format_by_season(model(spark, root).raw("races"))
+
+
+# Raw-data audits and quality checks ------------------------------------------------------------
+
+def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.orphan_reference_report(model(spark, root).raw)
+
+
+def missing_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    return audits.missing_value_profile(model(spark, root).raw)
+
+
+def date_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    raw = model(spark, root).raw
+    return audits.date_parse_failures(raw("drivers"), raw("races"))
+
+
+def raw_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return audits.raw_key_duplicates(model(spark, root).raw)
+
+
+def driver_standings_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    raw = model(spark, root).raw
+    return audits.driver_standings_reconciliation(
+        raw("driver_standings"), raw("results"), raw("races")
+    )
+
+
+def constructor_standings_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    raw = model(spark, root).raw
+    return audits.constructor_standings_reconciliation(
+        raw("constructor_standings"), raw("constructor_results"), raw("races")
+    )
+
+
+def standings_rank_check(spark: SparkSession, root: str) -> DataFrame:
+    return audits.standings_rank_check(model(spark, root).raw("driver_standings"))
+
+
+def fastest_lap_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    raw = model(spark, root).raw
+    return audits.fastest_lap_consistency_check(raw("results"), raw("lap_times"))
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    return audits.position_text_accepted_values(model(spark, root).stg_results)
+
+
+def _models(m: RacingModel, names) -> dict[str, DataFrame]:
+    return {name: getattr(m, name) for name in names}
+
+
+def quality_report_staging(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return quality_report(_models(m, STAGING_CHECKS), STAGING_CHECKS)
+
+
+def quality_report_marts(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return quality_report(_models(m, MART_CHECKS), MART_CHECKS)
+
+
+def quality_report_all(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    checks = {**STAGING_CHECKS, **MART_CHECKS}
+    return quality_report(_models(m, checks), checks)

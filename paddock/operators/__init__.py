@@ -1,5 +1,15 @@
 """Reusable relational operators built from DataFrame calls, free of racing knowledge."""
 
+from paddock.operators.ordering import numbered_top, ordered_numbering, top_k_per_group
+from paddock.operators.quality import (
+    check_accepted_values,
+    check_not_null,
+    check_relationships,
+    check_unique,
+    count_not_null_failures,
+    count_relationship_failures,
+    count_unique_failures,
+)
 from paddock.operators.relational import (
     first_n_distinct,
     left_lookup,
@@ -8,4 +18,20 @@ from paddock.operators.relational import (
     top_one,
 )
 
-__all__ = ["first_n_distinct", "left_lookup", "null_safe_join", "running_totals", "top_one"]
+__all__ = [
+    "check_accepted_values",
+    "check_not_null",
+    "check_relationships",
+    "check_unique",
+    "count_not_null_failures",
+    "count_relationship_failures",
+    "count_unique_failures",
+    "first_n_distinct",
+    "left_lookup",
+    "null_safe_join",
+    "numbered_top",
+    "ordered_numbering",
+    "running_totals",
+    "top_k_per_group",
+    "top_one",
+]
