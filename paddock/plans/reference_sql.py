@@ -33,6 +33,38 @@ DEPENDS_ON.update({
     "dim_constructors": ["fct_race_results"],
     "dim_circuits": ["stg_circuits", "fct_race_results"],
 })
+for _name in (
+    "driver_season_summary", "season_overview", "career_progression", "first_win",
+    "longest_win_streak", "winner_age_records", "pole_conversion", "positions_gained",
+    "constructor_reliability", "status_breakdown_by_season", "dnf_cause_ranking",
+    "era_constructor_dominance", "circuit_top_drivers", "fastest_circuits",
+    "teammate_head_to_head", "season_results_listing", "constructor_season_summary",
+):
+    DEPENDS_ON[_name] = ["fct_race_results"]
+DEPENDS_ON["driver_season_summary"] = ["fct_race_results", "fct_driver_standings"]
+DEPENDS_ON["constructor_season_summary"] = ["fct_race_results", "fct_constructor_standings"]
+for _name in ("driver_win_leaderboard", "nationality_breakdown"):
+    DEPENDS_ON[_name] = ["dim_drivers"]
+for _name in ("constructor_win_leaderboard", "constructor_nationality_breakdown"):
+    DEPENDS_ON[_name] = ["dim_constructors"]
+DEPENDS_ON["season_driver_champions"] = ["fct_driver_standings"]
+DEPENDS_ON["championship_race_chart"] = ["fct_driver_standings"]
+DEPENDS_ON["season_constructor_champions"] = ["fct_constructor_standings"]
+DEPENDS_ON["grid_slot_outcomes"] = ["stg_results"]
+DEPENDS_ON["race_winning_margin"] = ["stg_results"]
+DEPENDS_ON["check_accepted_values"] = ["stg_results"]
+DEPENDS_ON["constructor_driver_roster"] = ["stg_results", "stg_races"]
+DEPENDS_ON["teammate_qualifying_duel"] = ["stg_qualifying", "stg_races"]
+DEPENDS_ON["qualifying_gap_to_pole"] = ["stg_qualifying"]
+DEPENDS_ON["qualifying_vs_race"] = ["stg_qualifying", "stg_results"]
+DEPENDS_ON["pit_stop_strategy_mix"] = ["stg_pit_stops"]
+DEPENDS_ON["pit_stop_team_season"] = ["stg_pit_stops", "stg_results", "stg_races"]
+DEPENDS_ON["quality_report_staging"] = list(_STAGING)
+DEPENDS_ON["quality_report_marts"] = [
+    "fct_race_results", "fct_driver_standings", "fct_constructor_standings", "dim_drivers",
+    "dim_constructors", "dim_circuits",
+]
+DEPENDS_ON["quality_report"] = _STAGING + DEPENDS_ON["quality_report_marts"]
 
 
 def register(name: str, depends_on: list[str]) -> None:
