@@ -78,6 +78,8 @@ def read_landing_csv(
         .option("header", "true")
         .option("mode", "FAILFAST")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", str(multiline).lower())
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", f"{table}.csv")
