@@ -10,14 +10,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.operators import (
-    count_not_null_failures,
-    count_relationship_failures,
-    count_unique_failures,
-)
+from paddock.operators import count_relationship_failures, count_unique_failures
 
 # Per model: columns that must be unique (and are also checked for NULLs), columns that must
 # not be NULL, and (column, parent model, parent column) references.
@@ -66,11 +62,41 @@ class QualityCheckFailed(RuntimeError):
         super().__init__(f"{len(failed)} data checks failed: {names}")
 
 
-def _row(model: str, column: str, check: str, failures: DataFrame, col: str) -> DataFrame:
-    return failures.select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-        F.lit(check).alias("check"), F.col(col).cast("bigint").alias("failures"),
-    )
+def _model_counts(model: str, df: DataFrame, unique: list[str], not_null: list[str]) -> DataFrame:
+    """Failures of a model's unique and NULL checks from a single aggregation pass.
+
+    Rows are grouped by the first unique column: groups with more than one row are its
+    duplicates, the NULL group's size is its NULL count, and the NULL counts of the other columns
+    are summed over the groups. Further unique columns get their own grouped count.
+    """
+    checks: list[tuple[str, str, Column]] = []
+    if unique:
+        key = unique[0]
+        others = [c for c in not_null if c != key]
+        per_key = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("__n"),
+            *[F.count_if(F.col(c).isNull()).alias(f"__null_{c}") for c in others],
+        )
+        checks.append((key, "unique", F.count_if(F.col(key).isNotNull() & (F.col("__n") > 1))))
+        checks.append((key, "not_null", F.sum(F.when(F.col(key).isNull(), F.col("__n")))))
+        checks += [(c, "not_null", F.sum(f"__null_{c}")) for c in others]
+        source = per_key
+    else:
+        checks += [(c, "not_null", F.count_if(F.col(c).isNull())) for c in not_null]
+        source = df
+    one = source.agg(*[F.coalesce(e, F.lit(0)).cast("bigint").alias(f"c{i}")
+                       for i, (_, _, e) in enumerate(checks)])
+    rows = one.select(F.inline(F.array(*[
+        F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
+                 F.lit(k).alias("check"), F.col(f"c{i}").alias("failures"))
+        for i, (c, k, _) in enumerate(checks)
+    ])))
+    for extra in unique[1:]:
+        rows = rows.unionByName(count_unique_failures(df, extra).select(
+            F.lit(model).alias("model"), F.lit(extra).alias("column_name"),
+            F.lit("unique").alias("check"), F.col("failures").cast("bigint").alias("failures"),
+        ))
+    return rows
 
 
 def quality_report(models: Mapping[str, DataFrame], checks: Mapping[str, dict]) -> DataFrame:
@@ -79,17 +105,14 @@ def quality_report(models: Mapping[str, DataFrame], checks: Mapping[str, dict])
     for model, spec in checks.items():
         df = models[model]
         unique = spec.get("unique", [])
-        not_null = unique + spec.get("not_null", [])
-        for column in unique:
-            frames.append(_row(model, column, "unique", count_unique_failures(df, column),
-                               "failures"))
-        nulls = count_not_null_failures(df, not_null)
-        for column in not_null:
-            frames.append(_row(model, column, "not_null", nulls, f"failures_{column}"))
+        not_null = unique + [c for c in spec.get("not_null", []) if c not in unique]
+        frames.append(_model_counts(model, df, unique, not_null))
         for column, parent, field in spec.get("relationships", []):
-            frames.append(_row(
-                model, column, "relationships",
-                count_relationship_failures(df, column, models[parent], field), "failures",
+            failures = count_relationship_failures(df, column, models[parent], field)
+            frames.append(failures.select(
+                F.lit(model).alias("model"), F.lit(column).alias("column_name"),
+                F.lit("relationships").alias("check"),
+                F.col("failures").cast("bigint").alias("failures"),
             ))
     report = reduce(DataFrame.unionByName, frames)
     return report.withColumn("passed", F.col("failures") == 0)
