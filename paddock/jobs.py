@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import audits, careers, laps
+from paddock.plans import audits, building_blocks, careers, laps
 from paddock.plans.model import RacingModel
 from paddock.plans.quality_report import MART_CHECKS, STAGING_CHECKS, quality_report
 from paddock.sources.raw import folder_reader
@@ -354,3 +354,143 @@ def quality_report_all(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
     checks = {**STAGING_CHECKS, **MART_CHECKS}
     return quality_report(_models(m, checks), checks)
+
+
+# Building blocks over whole tables ---------------------------------------------------------------
+
+def comparison_flags(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.comparison_flags(model(spark, root).raw("results"))
+
+
+def missing_flag(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.missing_flag(model(spark, root).raw("results"))
+
+
+def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_not_null(model(spark, root).fct_race_results)
+
+
+def filter_flag(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.filter_flag(model(spark, root).fct_race_results)
+
+
+def range_bucket(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.range_bucket(model(spark, root).raw("races"))
+
+
+def star_left_join(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return building_blocks.star_left_join(m.stg_results, m.stg_drivers, m.stg_constructors)
+
+
+def snowflake_left_join(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return building_blocks.snowflake_left_join(m.stg_results, m.stg_races, m.stg_circuits)
+
+
+def preserving_left_join(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return building_blocks.preserving_left_join(m.stg_circuits, m.fct_race_results)
+
+
+def join_derived(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return building_blocks.join_derived(m.stg_circuits, m.fct_race_results)
+
+
+def group_count(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.group_count(model(spark, root).fct_race_results)
+
+
+def group_min_max(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.group_min_max(model(spark, root).fct_race_results)
+
+
+def count_distinct(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.count_distinct(model(spark, root).fct_race_results)
+
+
+def count_if(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.count_if(model(spark, root).fct_race_results)
+
+
+def group_sum(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.group_sum(model(spark, root).fct_race_results)
+
+
+def group_avg(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.group_avg(model(spark, root).fct_race_results)
+
+
+def rate_pct(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.rate_pct_per_driver(model(spark, root).fct_race_results)
+
+
+def string_agg_limited(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.string_agg_limited(model(spark, root).fct_race_results)
+
+
+def gap_to_leader(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.gap_to_leader(model(spark, root).fct_driver_standings)
+
+
+def top1_per_group(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.top1_per_group(model(spark, root).fct_race_results)
+
+
+def sort_ascending(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.sort_ascending(model(spark, root).fct_race_results)
+
+
+def sort_descending(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.sort_descending(model(spark, root).dim_drivers)
+
+
+def nullif_marker(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.nullif_marker_columns(model(spark, root).raw("results"))
+
+
+def nullif_zero(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.nullif_zero_column(model(spark, root).raw("pit_stops"))
+
+
+def cast_long(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.cast_long_columns(model(spark, root).raw("results"))
+
+
+def cast_double(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.cast_double_column(model(spark, root).raw("results"))
+
+
+def cast_string(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.cast_string_column(model(spark, root).raw("circuits"))
+
+
+def safe_parse_date(spark: SparkSession, root: str) -> DataFrame:
+    raw = model(spark, root).raw
+    return building_blocks.safe_parse_date_columns(raw("drivers"), raw("races"))
+
+
+def concat_name(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.concat_name(model(spark, root).raw("drivers"))
+
+
+def safe_divide(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.safe_divide_per_driver(model(spark, root).fct_race_results)
+
+
+def round_half_away(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.round_half_away_per_driver(model(spark, root).fct_race_results)
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.duplicate_result_ids(model(spark, root).raw("results"))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return building_blocks.results_without_team(model(spark, root).raw("results"))
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    raw = model(spark, root).raw
+    return building_blocks.results_with_unknown_driver(raw("results"), raw("drivers"))

@@ -35,12 +35,24 @@ def fct_race_results(
     """One wide row per result with race, circuit, driver, team, status and era attached.
 
     The circuit hangs off the joined race (result -> race -> circuit), so ``circuit_id`` comes
-    from the circuit table and is NULL whenever either hop misses.
+    from the circuit table and is NULL whenever either hop misses. Every lookup is a left join:
+    a miss keeps the row with NULLs and a lookup key delivered twice repeats the row.
     """
+    # Circuits hang off races, so races and circuits are joined first (both are lookup-sized);
+    # (fact LEFT JOIN race) LEFT JOIN circuit ON race.circuit = circuit.id equals
+    # fact LEFT JOIN (race LEFT JOIN circuit), and the large fact is joined once for both.
+    venues = left_lookup(
+        stg_races.select(
+            "race_id", "season_year", "race_round", "race_name", "race_date",
+            F.col("circuit_id").alias("__race_circuit_id"),
+        ),
+        stg_circuits, "__race_circuit_id", "circuit_id",
+        {"circuit_id": "circuit_id", "circuit_name": "circuit_name", "city": "circuit_city",
+         "country": "circuit_country", "latitude": "latitude", "longitude": "longitude"},
+    )
     f = left_lookup(
-        stg_results, stg_races, "race_id", "race_id",
-        {"season_year": "season_year", "race_round": "race_round", "race_name": "race_name",
-         "race_date": "race_date", "circuit_id": "__race_circuit_id"},
+        stg_results, venues, "race_id", "race_id",
+        {c: c for c in venues.columns if c not in ("race_id", "__race_circuit_id")},
     )
     f = left_lookup(
         f, stg_drivers, "driver_id", "driver_id",
@@ -54,11 +66,6 @@ def fct_race_results(
     )
     f = left_lookup(f, stg_status, "status_id", "status_id",
                     {"status_description": "finish_status"})
-    f = left_lookup(
-        f, stg_circuits, "__race_circuit_id", "circuit_id",
-        {"circuit_id": "circuit_id", "circuit_name": "circuit_name", "city": "circuit_city",
-         "country": "circuit_country", "latitude": "latitude", "longitude": "longitude"},
-    )
     f = f.withColumn("season_era", season_era("season_year"))
     return f.select(*FCT_RACE_RESULTS_COLUMNS)
 

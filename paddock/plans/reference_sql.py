@@ -65,6 +65,18 @@ DEPENDS_ON["quality_report_marts"] = [
     "dim_constructors", "dim_circuits",
 ]
 DEPENDS_ON["quality_report"] = _STAGING + DEPENDS_ON["quality_report_marts"]
+for _name in (
+    "filter_not_null", "filter_flag", "group_count", "group_min_max", "count_distinct",
+    "count_if", "group_sum", "group_avg", "rate_pct", "string_agg_limited", "top1_per_group",
+    "sort_ascending", "safe_divide", "round_half_away",
+):
+    DEPENDS_ON[_name] = ["fct_race_results"]
+DEPENDS_ON["preserving_left_join"] = ["stg_circuits", "fct_race_results"]
+DEPENDS_ON["join_derived"] = ["stg_circuits", "fct_race_results"]
+DEPENDS_ON["star_left_join"] = ["stg_results", "stg_drivers", "stg_constructors"]
+DEPENDS_ON["snowflake_left_join"] = ["stg_results", "stg_races", "stg_circuits"]
+DEPENDS_ON["gap_to_leader"] = ["fct_driver_standings"]
+DEPENDS_ON["sort_descending"] = ["dim_drivers"]
 
 
 def register(name: str, depends_on: list[str]) -> None:
