@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.plans import audits, building_blocks, careers, laps
 from paddock.plans.model import RacingModel
 from paddock.plans.quality_report import MART_CHECKS, STAGING_CHECKS, quality_report
+from paddock.session import reusable
 from paddock.sources.raw import folder_reader
 
 
@@ -345,13 +346,20 @@ def quality_report_staging(spark: SparkSession, root: str) -> DataFrame:
     return quality_report(_models(m, STAGING_CHECKS), STAGING_CHECKS)
 
 
-def quality_report_marts(spark: SparkSession, root: str) -> DataFrame:
+def _model_with_shared_fact(spark: SparkSession, root: str) -> RacingModel:
+    """A model whose result fact is computed once for the several marts that read it."""
     m = model(spark, root)
+    fact = reusable(m.fct_race_results_plan)
+    return RacingModel(m.raw, fct_reader=lambda: fact)
+
+
+def quality_report_marts(spark: SparkSession, root: str) -> DataFrame:
+    m = _model_with_shared_fact(spark, root)
     return quality_report(_models(m, MART_CHECKS), MART_CHECKS)
 
 
 def quality_report_all(spark: SparkSession, root: str) -> DataFrame:
-    m = model(spark, root)
+    m = _model_with_shared_fact(spark, root)
     checks = {**STAGING_CHECKS, **MART_CHECKS}
     return quality_report(_models(m, checks), checks)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, conf: dict[str, str] | None = None
+) -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -17,8 +19,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: s
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
@@ -28,3 +30,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def reusable(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared checkpoint folder when the session names one.
+
+    Used for a result that one plan reads several times: it is computed once, survives the loss
+    of executors, and cuts the lineage. Without a checkpoint folder the plan is returned as is.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    return df

@@ -10,7 +10,7 @@ from paddock import jobs
 
 BATCH_JOBS = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == "paddock.jobs" and name not in ("model", "_models")
+    if fn.__module__ == "paddock.jobs" and not name.startswith("_") and name != "model"
 )
 
 
