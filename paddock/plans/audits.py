@@ -22,10 +22,13 @@ from paddock.schemas import NATURAL_KEYS, RAW_TABLES
 
 RawReader = Callable[[str], DataFrame]
 
-# Unicode White_Space characters, as a regular-expression character class.
+# The Unicode White_Space characters: tab to carriage return, space, next line, no-break space,
+# Ogham space mark, en quad to hair space, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
 WHITE_SPACE = (
-    "[\\t\\n\\x{000B}\\f\\r \\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Child table, child column, parent table, parent column: every reference between raw tables.
@@ -95,8 +98,7 @@ def missing_value_profile(raw: RawReader) -> DataFrame:
     Each table is scanned once: one aggregation computes every column's counts, and the single
     result row is turned into one row per column.
     """
-    blank = f"^{WHITE_SPACE}*$"
-    padded = f"^{WHITE_SPACE}|{WHITE_SPACE}$"
+    white = F.lit(WHITE_SPACE)
     frames = []
     for table in RAW_TABLES:
         df = raw(table)
@@ -106,10 +108,11 @@ def missing_value_profile(raw: RawReader) -> DataFrame:
             c = F.col(field.name)
             aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
             if isinstance(field.dataType, StringType):
+                core = F.btrim(c, white)
                 aggs += [
                     F.count_if(c == F.lit(MISSING_MARKER)).alias(f"m{i}"),
-                    F.count_if(c.rlike(blank)).alias(f"b{i}"),
-                    F.count_if(~c.rlike(blank) & c.rlike(padded)).alias(f"p{i}"),
+                    F.count_if(F.length(core) == 0).alias(f"b{i}"),
+                    F.count_if((F.length(core) > 0) & (core != c)).alias(f"p{i}"),
                 ]
                 counts = [F.col(f"m{i}"), F.col(f"b{i}"), F.col(f"p{i}")]
             else:

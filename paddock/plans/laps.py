@@ -20,15 +20,16 @@ _LAP_KEYS = ["raceId", "driverId"]
 
 
 def _distinct_laps(lap_times: DataFrame, *required: str) -> DataFrame:
-    """Distinct lap rows with the required columns non-NULL, hash-partitioned by (race, driver).
+    """Distinct lap rows with the required columns non-NULL, hash-partitioned by race.
 
-    Partitioning by (race, driver) first lets the de-duplication and every later window over
-    (race, driver) share one shuffle.
+    One shuffle by race serves the de-duplication and every later window or aggregation keyed
+    by (race, driver) or (race, lap). A race holds at most its laps times its field, so no
+    partition key is hot, and a driver present in most races is spread over all partitions.
     """
     rows = lap_times
     for c in required:
         rows = rows.where(F.col(c).isNotNull())
-    return rows.repartition(*_LAP_KEYS).dropDuplicates()
+    return rows.repartition("raceId").dropDuplicates()
 
 
 def single_row_races(races: DataFrame) -> DataFrame:
