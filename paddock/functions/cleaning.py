@@ -39,14 +39,24 @@ def listed(c: Column | str) -> Column:
     return nullif_marker(c).isNotNull()
 
 
+def _strict(c: Column | str, type_name: str) -> Column:
+    text = nullif_marker(c)
+    value = text.try_cast(type_name)
+    failure = F.raise_error(F.concat(F.lit(f"not a valid {type_name}: "), text))
+    return F.when(text.isNull() | value.isNotNull(), value).otherwise(failure.cast(type_name))
+
+
 def strict_long(c: Column | str) -> Column:
-    """Marker to NULL, then an ANSI cast to bigint: any other non-number text fails the job."""
-    return nullif_marker(c).cast("bigint")
+    """Marker to NULL, then bigint; any other text that is not an integer fails the job.
+
+    The check does not depend on the session's ANSI setting.
+    """
+    return _strict(c, "bigint")
 
 
 def strict_double(c: Column | str) -> Column:
-    """Marker to NULL, then an ANSI cast to double: any other non-number text fails the job."""
-    return nullif_marker(c).cast("double")
+    """Marker to NULL, then double; any other text that is not a number fails the job."""
+    return _strict(c, "double")
 
 
 def parse_ymd_date(c: Column | str) -> Column:

@@ -66,29 +66,39 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def orphan_reference_report(raw: RawReader) -> DataFrame:
     """Per reference: child rows and values pointing to no parent row, and NULL child rows.
 
-    Child values are counted per value first, so the anti-join sees one row per distinct key.
+    Each child table is scanned once and counted per combination of its reference columns; every
+    reference of that table then works on those counts, so the anti-join sees one row per
+    distinct key instead of every child row.
     """
-    frames = []
+    by_child: dict[str, list[tuple[str, str, str]]] = {}
     for child, column, parent, field in REFERENCES:
-        per_value = raw(child).groupBy(F.col(column).alias("value")).agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        parents = raw(parent).select(F.col(field).alias("value")).where(
-            F.col("value").isNotNull()
-        ).distinct()
-        found = per_value.join(parents.withColumn("__found", F.lit(True)), "value", "left")
-        orphan = F.col("value").isNotNull() & F.col("__found").isNull()
-        counts = found.agg(
-            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_rows"),
-            F.count_if(orphan).alias("orphan_values"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias(
-                "null_rows"
-            ),
-        )
-        frames.append(counts.select(
-            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
-            F.lit(parent).alias("parent_table"), "orphan_rows", "orphan_values", "null_rows",
-        ))
+        by_child.setdefault(child, []).append((column, parent, field))
+    frames = []
+    for child, refs in by_child.items():
+        columns = [column for column, _, _ in refs]
+        combos = raw(child).groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
+        for column, parent, field in refs:
+            per_value = combos.groupBy(F.col(column).alias("value")).agg(
+                F.sum("__n").alias("n")
+            )
+            parents = raw(parent).select(F.col(field).alias("value")).where(
+                F.col("value").isNotNull()
+            ).distinct()
+            found = per_value.join(parents.withColumn("__found", F.lit(True)), "value", "left")
+            orphan = F.col("value").isNotNull() & F.col("__found").isNull()
+            counts = found.agg(
+                F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_rows"),
+                F.count_if(orphan).alias("orphan_values"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias(
+                    "null_rows"
+                ),
+            )
+            frames.append(counts.select(
+                F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
+                F.lit(parent).alias("parent_table"),
+                F.col("orphan_rows").cast("bigint").alias("orphan_rows"), "orphan_values",
+                F.col("null_rows").cast("bigint").alias("null_rows"),
+            ))
     return _union(frames)
 
 

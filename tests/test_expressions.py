@@ -77,3 +77,13 @@ def test_strict_cast_fails_on_junk(spark):
         df.select(strict_long("s")).collect()
     ok = spark.createDataFrame([("1",), ("\\N",)], "s string")
     assert [r[0] for r in ok.select(strict_long("s")).collect()] == [1, None]
+
+
+def test_strict_cast_fails_without_ansi_mode(spark):
+    df = spark.createDataFrame([("1",), ("abc",)], "s string")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            df.select(strict_long("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
