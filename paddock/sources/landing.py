@@ -65,14 +65,26 @@ def landing_manifest_audit(
     return wanted.join(present, "file_name", "left_anti")
 
 
+# Where a table's landing files sit under the landing root: one ``<table>.csv`` anywhere below it.
+SINGLE_FILE = "{table}.csv"
+# Large tables can arrive as many part files in a folder named after the table.
+PART_FILES = "{table}/*.csv"
+
+
 def read_landing_csv(
-    spark: SparkSession, root: str, table: str, multiline: bool = True
+    spark: SparkSession, root: str, table: str, multiline: bool = True,
+    layout: str = SINGLE_FILE,
 ) -> DataFrame:
-    """Typed scan of every ``<table>.csv`` under ``root`` with the declared raw schema.
+    """Typed scan of a table's landing files under ``root`` with the declared raw schema.
 
-    ``multiline`` accepts line breaks inside quoted fields; it makes each file one split, so turn
-    it off for very large files known to have none.
+    ``layout`` names the files relative to the root: the last part is a file-name pattern,
+    matched in every folder below (``{table}.csv`` by default, or ``{table}/*.csv`` for a folder
+    of parts). ``multiline`` accepts line breaks inside quoted fields; it makes each file one
+    split, so deliver large tables as many part files, or turn it off when fields hold no line
+    breaks.
     """
+    folder, _, pattern = layout.format(table=table).rpartition("/")
+    path = f"{root.rstrip('/')}/{folder}" if folder else root
     return (
         spark.read.schema(RAW_SCHEMAS[table])
         .option("header", "true")
@@ -82,16 +94,18 @@ def read_landing_csv(
         .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", str(multiline).lower())
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"{table}.csv")
-        .csv(root)
+        .option("pathGlobFilter", pattern)
+        .csv(path)
     )
 
 
 def load_raw_table(
-    spark: SparkSession, root: str, table: str, database: str, multiline: bool = True
+    spark: SparkSession, root: str, table: str, database: str, multiline: bool = True,
+    layout: str = SINGLE_FILE,
 ) -> str:
-    """Load one landing file into its raw table, replacing the old rows only on success."""
-    return replace_table(spark, read_landing_csv(spark, root, table, multiline), database, table)
+    """Load one table's landing files into its raw table, replacing the old rows only on success."""
+    scan = read_landing_csv(spark, root, table, multiline, layout)
+    return replace_table(spark, scan, database, table)
 
 
 def _check_names(tables: Sequence[str]) -> None:
@@ -123,6 +137,7 @@ def load_raw_layer(
     tables: Sequence[str] = RAW_TABLES,
     parallelism: int = 4,
     multiline: bool = True,
+    layout: str = SINGLE_FILE,
 ) -> dict[str, str]:
     """Load the given landing files into raw tables, several tables at once.
 
@@ -133,7 +148,7 @@ def load_raw_layer(
     _check_names(tables)
     ensure_database(spark, database)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {t: pool.submit(load_raw_table, spark, root, t, database, multiline)
+        futures = {t: pool.submit(load_raw_table, spark, root, t, database, multiline, layout)
                    for t in tables}
     errors = {t: f.exception() for t, f in futures.items() if f.exception() is not None}
     if errors:
