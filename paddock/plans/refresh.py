@@ -86,15 +86,19 @@ def staged_model(spark: SparkSession) -> RacingModel:
     return model
 
 
-def build_marts(spark: SparkSession, marts_database: str) -> DataFrame:
+def build_marts(
+    spark: SparkSession, marts_database: str, partition_fact_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Write the six marts from the published staging views; return stored row counts.
 
     The result fact is written first and the three dimensions read the stored fact back, so its
-    joins run once per refresh.
+    joins run once per refresh. ``partition_fact_by`` (for example ``("season_year",)``) lays the
+    stored fact out by those columns for large histories, so season filters prune files.
     """
     ensure_database(spark, marts_database)
     model = staged_model(spark)
-    replace_table(spark, model.fct_race_results, marts_database, "fct_race_results")
+    replace_table(spark, model.fct_race_results, marts_database, "fct_race_results",
+                  partition_by=partition_fact_by)
     stored = RacingModel(
         lambda name: None,
         fct_reader=lambda: spark.table(f"{marts_database}.fct_race_results"),
@@ -177,6 +181,7 @@ def run_full_refresh(
     on_step: Callable[[str], None] | None = None,
     parallelism: int = 4,
     stale_after: dt.timedelta = dt.timedelta(hours=6),
+    partition_fact_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Run audit, raw load, staging, marts and checks; return the quality report.
 
@@ -200,7 +205,7 @@ def run_full_refresh(
         step("staging")
         publish_staging(spark, ns.raw)
         step("marts")
-        build_marts(spark, ns.marts)
+        build_marts(spark, ns.marts, partition_fact_by)
         step("checks")
         rows = refresh_quality_report(spark, ns.marts).collect()
         report = spark.createDataFrame(

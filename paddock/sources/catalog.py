@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,23 +46,34 @@ def current_version(spark: SparkSession, database: str, name: str) -> str | None
 
 
 def replace_table(
-    spark: SparkSession, df: DataFrame, database: str, name: str, fmt: str = "parquet"
+    spark: SparkSession,
+    df: DataFrame,
+    database: str,
+    name: str,
+    fmt: str = "parquet",
+    partition_by: Sequence[str] = (),
 ) -> str:
     """Fully replace the rows of ``database.name`` with ``df`` atomically for readers.
 
     Writing the new version runs the whole plan, so every column of every row is computed (and,
-    for a typed CSV scan, validated) before anything becomes visible. Returns the new version.
+    for a typed CSV scan, validated) before anything becomes visible. ``partition_by`` lays the
+    version out in folders per value, so filters on those columns skip whole folders. Returns
+    the new version.
     """
     version = f"{name}{_VERSION}{time.time_ns()}_{uuid.uuid4().hex[:8]}"
     target = f"`{database}`.`{version}`"
     try:
-        df.write.format(fmt).mode("errorifexists").saveAsTable(f"{database}.{version}")
+        writer = df.write.format(fmt).mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(f"{database}.{version}")
     except Exception:
         # Only the side table written by this call is removed; the published view is untouched.
         spark.sql(f"DROP TABLE IF EXISTS {target}")
         raise
     previous = current_version(spark, database, name)
-    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM {target}")
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT {columns} FROM {target}")
     keep = {version, previous}
     for old in _versions(spark, database, name):
         if old not in keep:
