@@ -608,3 +608,16 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Result rows whose driver id matches no driver."""
     raw = model(spark, root).raw
     return building_blocks.results_with_unknown_driver(raw("results"), raw("drivers"))
+
+
+# Further lap and qualifying views ---------------------------------------------------------------
+
+def qualifying_session_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Per race: drivers with a time in each qualifying session and the mean gain between them."""
+    return laps.qualifying_session_progression(model(spark, root).stg_qualifying)
+
+
+def circuit_lap_time_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per circuit: timed laps, races with timing, fastest lap, approximate median and p90."""
+    raw = model(spark, root).raw
+    return laps.circuit_lap_time_profile(raw("lap_times"), raw("races"))

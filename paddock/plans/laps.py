@@ -336,3 +336,48 @@ def weekend_format_by_season(races: DataFrame) -> DataFrame:
         F.count_if(listed("sprint_date")).alias("with_sprint"),
         F.count_if(listed("time")).alias("with_start_time"),
     )
+
+
+def qualifying_session_progression(stg_qualifying: DataFrame) -> DataFrame:
+    """Per race: drivers with a time in each qualifying session and the mean gain between them.
+
+    A session time counts when it reads as ``m:ss.mmm``. ``q1_to_q2_gain_ms`` is the mean of
+    (first-session time minus second-session time) over drivers with both, likewise
+    ``q2_to_q3_gain_ms``; positive means the driver went faster.
+    """
+    rows = stg_qualifying.where(F.col("race_id").isNotNull()).distinct().select(
+        "race_id", lap_time_ms("q1_time").alias("q1"), lap_time_ms("q2_time").alias("q2"),
+        lap_time_ms("q3_time").alias("q3"),
+    )
+    return rows.groupBy("race_id").agg(
+        F.count(F.lit(1)).alias("entrants"),
+        F.count("q1").alias("with_q1"),
+        F.count("q2").alias("with_q2"),
+        F.count("q3").alias("with_q3"),
+        F.avg(F.col("q1") - F.col("q2")).alias("q1_to_q2_gain_ms"),
+        F.avg(F.col("q2") - F.col("q3")).alias("q2_to_q3_gain_ms"),
+    )
+
+
+def circuit_lap_time_profile(lap_times: DataFrame, races: DataFrame,
+                             accuracy: int = 10000) -> DataFrame:
+    """Per circuit: timed laps, races with timing, fastest lap, approximate median and p90.
+
+    Quantiles come from fixed-size sketches, so a circuit that hosts far more races than the
+    others costs no more memory than any other.
+    """
+    laps = lap_times.where(F.col("milliseconds").isNotNull()).select("raceId", "milliseconds")
+    venues = single_row_races(races).where(F.col("circuitId").isNotNull()).select(
+        "raceId", "circuitId"
+    )
+    rows = laps.join(venues, "raceId")
+    q = rows.groupBy("circuitId").agg(
+        F.count(F.lit(1)).alias("timed_laps"),
+        F.count_distinct("raceId").alias("races"),
+        F.min("milliseconds").alias("best_ms"),
+        F.percentile_approx("milliseconds", [0.5, 0.9], accuracy).alias("q"),
+    )
+    return q.select(
+        F.col("circuitId").alias("circuit_id"), "timed_laps", "races", "best_ms",
+        F.col("q")[0].alias("median_ms"), F.col("q")[1].alias("p90_ms"),
+    )

@@ -77,6 +77,7 @@ DEPENDS_ON["star_left_join"] = ["stg_results", "stg_drivers", "stg_constructors"
 DEPENDS_ON["snowflake_left_join"] = ["stg_results", "stg_races", "stg_circuits"]
 DEPENDS_ON["gap_to_leader"] = ["fct_driver_standings"]
 DEPENDS_ON["sort_descending"] = ["dim_drivers"]
+DEPENDS_ON["qualifying_session_progression"] = ["stg_qualifying"]
 
 
 def register(name: str, depends_on: list[str]) -> None:

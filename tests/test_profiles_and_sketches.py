@@ -69,3 +69,26 @@ def test_missing_value_profile_brute_force(spark, odd_dir):
                 assert row["padded_count"] == len(padded)
             else:
                 assert row["marker_count"] == row["blank_count"] == row["padded_count"] == 0
+
+
+def test_circuit_profile_quantiles_within_one_percent(spark, sf001):
+    got = {r["circuit_id"]: r for r in jobs.circuit_lap_time_profile(spark, sf001).collect()}
+    laps = duckdb.sql(f"""
+        WITH one AS (SELECT raceId, any_value(circuitId) AS circuitId
+                     FROM (SELECT DISTINCT * FROM '{sf001}/races.parquet')
+                     GROUP BY raceId HAVING count(*) = 1)
+        SELECT one.circuitId, l.raceId, l.milliseconds FROM '{sf001}/lap_times.parquet' l
+        JOIN one ON l.raceId = one.raceId
+        WHERE l.milliseconds IS NOT NULL AND one.circuitId IS NOT NULL
+    """).df()
+    assert set(got) == set(laps["circuitId"])
+    for circuit, group in laps.groupby("circuitId"):
+        values = group["milliseconds"].sort_values().to_numpy()
+        n = len(values)
+        row = got[circuit]
+        assert (row["timed_laps"], row["races"], row["best_ms"]) == (
+            n, group["raceId"].nunique(), values[0])
+        for value, q in ((row["median_ms"], 0.5), (row["p90_ms"], 0.9)):
+            lo = values.searchsorted(value, "left")
+            hi = values.searchsorted(value, "right")
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
