@@ -540,7 +540,9 @@ def _last_race_rows(standings: DataFrame) -> DataFrame:
         rows, ["season_year"], [rnd.isNull(), -rnd, race.isNull(), -race],
         {"__last_race": race},
     )
-    return rows.join(last, "season_year").where(
+    # ``last`` has one row per season, a size bounded by the calendar, so it is broadcast: the
+    # standings are filtered where they lie instead of being shuffled by a handful of seasons.
+    return rows.join(F.broadcast(last), "season_year").where(
         F.col("race_id").eqNullSafe(F.col("__last_race"))
     ).drop("__last_race")
 
