@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -87,7 +88,10 @@ def staged_model(spark: SparkSession) -> RacingModel:
 
 
 def build_marts(
-    spark: SparkSession, marts_database: str, partition_fact_by: tuple[str, ...] = ()
+    spark: SparkSession,
+    marts_database: str,
+    partition_fact_by: tuple[str, ...] = (),
+    parallelism: int = 4,
 ) -> DataFrame:
     """Write the six marts from the published staging views; return stored row counts.
 
@@ -105,8 +109,14 @@ def build_marts(
     )
     for name in STAGING_MODELS:
         setattr(stored, name, getattr(model, name))
-    for name in MART_NAMES[1:]:
-        replace_table(spark, getattr(stored, name), marts_database, name)
+    # The other five marts depend only on staging and the stored fact: write them concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [
+            pool.submit(replace_table, spark, getattr(stored, name), marts_database, name)
+            for name in MART_NAMES[1:]
+        ]
+    for future in futures:
+        future.result()
     return _counts(spark, MART_NAMES, "mart_name",
                    lambda n: spark.table(f"{marts_database}.{n}"))
 
@@ -205,7 +215,7 @@ def run_full_refresh(
         step("staging")
         publish_staging(spark, ns.raw)
         step("marts")
-        build_marts(spark, ns.marts, partition_fact_by)
+        build_marts(spark, ns.marts, partition_fact_by, parallelism)
         step("checks")
         rows = refresh_quality_report(spark, ns.marts).collect()
         report = spark.createDataFrame(
