@@ -4,11 +4,13 @@ WITH season AS (
     SELECT race_id FROM season ORDER BY race_round DESC NULLS LAST, race_id DESC NULLS LAST
     LIMIT 1
 ), best AS (
-    SELECT driver_id, min(championship_position) AS pos,
-           arg_min(cumulative_points, coalesce(championship_position, 9223372036854775807)) AS pts
-    FROM season WHERE race_id IS NOT DISTINCT FROM (SELECT race_id FROM last_race)
-      AND driver_id IS NOT NULL
-    GROUP BY driver_id
+    SELECT driver_id, pos, pts FROM (
+        SELECT driver_id, championship_position AS pos, cumulative_points AS pts,
+               row_number() OVER (PARTITION BY driver_id ORDER BY championship_position ASC
+                                  NULLS LAST, cumulative_points DESC NULLS LAST) AS rn
+        FROM season WHERE race_id IS NOT DISTINCT FROM (SELECT race_id FROM last_race)
+          AND driver_id IS NOT NULL)
+    WHERE rn = 1
 ), top AS (
     SELECT driver_id, CAST(row_number() OVER (ORDER BY pos ASC NULLS LAST, pts DESC NULLS LAST,
                                               driver_id) AS INTEGER) AS final_rank
