@@ -1,0 +1,714 @@
+WITH ws AS (SELECT chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288) AS w)
+SELECT 'circuits' AS table_name, 'circuitId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "circuitId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM circuits
+UNION ALL
+SELECT 'circuits' AS table_name, 'circuitRef' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "circuitRef" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "circuitRef" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("circuitRef", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("circuitRef", (SELECT w FROM ws)) <> ''
+                        AND trim("circuitRef", (SELECT w FROM ws)) <> "circuitRef") AS padded_count
+FROM circuits
+UNION ALL
+SELECT 'circuits' AS table_name, 'name' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "name" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "name" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("name", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("name", (SELECT w FROM ws)) <> ''
+                        AND trim("name", (SELECT w FROM ws)) <> "name") AS padded_count
+FROM circuits
+UNION ALL
+SELECT 'circuits' AS table_name, 'location' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "location" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "location" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("location", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("location", (SELECT w FROM ws)) <> ''
+                        AND trim("location", (SELECT w FROM ws)) <> "location") AS padded_count
+FROM circuits
+UNION ALL
+SELECT 'circuits' AS table_name, 'country' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "country" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "country" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("country", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("country", (SELECT w FROM ws)) <> ''
+                        AND trim("country", (SELECT w FROM ws)) <> "country") AS padded_count
+FROM circuits
+UNION ALL
+SELECT 'circuits' AS table_name, 'lat' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "lat" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM circuits
+UNION ALL
+SELECT 'circuits' AS table_name, 'lng' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "lng" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM circuits
+UNION ALL
+SELECT 'circuits' AS table_name, 'alt' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "alt" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "alt" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("alt", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("alt", (SELECT w FROM ws)) <> ''
+                        AND trim("alt", (SELECT w FROM ws)) <> "alt") AS padded_count
+FROM circuits
+UNION ALL
+SELECT 'circuits' AS table_name, 'url' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "url" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "url" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("url", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("url", (SELECT w FROM ws)) <> ''
+                        AND trim("url", (SELECT w FROM ws)) <> "url") AS padded_count
+FROM circuits
+UNION ALL
+SELECT 'statuses' AS table_name, 'statusId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "statusId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM statuses
+UNION ALL
+SELECT 'statuses' AS table_name, 'status' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "status" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "status" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("status", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("status", (SELECT w FROM ws)) <> ''
+                        AND trim("status", (SELECT w FROM ws)) <> "status") AS padded_count
+FROM statuses
+UNION ALL
+SELECT 'drivers' AS table_name, 'driverId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "driverId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM drivers
+UNION ALL
+SELECT 'drivers' AS table_name, 'driverRef' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "driverRef" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "driverRef" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("driverRef", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("driverRef", (SELECT w FROM ws)) <> ''
+                        AND trim("driverRef", (SELECT w FROM ws)) <> "driverRef") AS padded_count
+FROM drivers
+UNION ALL
+SELECT 'drivers' AS table_name, 'number' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "number" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "number" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("number", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("number", (SELECT w FROM ws)) <> ''
+                        AND trim("number", (SELECT w FROM ws)) <> "number") AS padded_count
+FROM drivers
+UNION ALL
+SELECT 'drivers' AS table_name, 'code' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "code" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "code" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("code", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("code", (SELECT w FROM ws)) <> ''
+                        AND trim("code", (SELECT w FROM ws)) <> "code") AS padded_count
+FROM drivers
+UNION ALL
+SELECT 'drivers' AS table_name, 'forename' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "forename" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "forename" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("forename", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("forename", (SELECT w FROM ws)) <> ''
+                        AND trim("forename", (SELECT w FROM ws)) <> "forename") AS padded_count
+FROM drivers
+UNION ALL
+SELECT 'drivers' AS table_name, 'surname' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "surname" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "surname" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("surname", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("surname", (SELECT w FROM ws)) <> ''
+                        AND trim("surname", (SELECT w FROM ws)) <> "surname") AS padded_count
+FROM drivers
+UNION ALL
+SELECT 'drivers' AS table_name, 'dob' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "dob" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "dob" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("dob", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("dob", (SELECT w FROM ws)) <> ''
+                        AND trim("dob", (SELECT w FROM ws)) <> "dob") AS padded_count
+FROM drivers
+UNION ALL
+SELECT 'drivers' AS table_name, 'nationality' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "nationality" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "nationality" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("nationality", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("nationality", (SELECT w FROM ws)) <> ''
+                        AND trim("nationality", (SELECT w FROM ws)) <> "nationality") AS padded_count
+FROM drivers
+UNION ALL
+SELECT 'drivers' AS table_name, 'url' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "url" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "url" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("url", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("url", (SELECT w FROM ws)) <> ''
+                        AND trim("url", (SELECT w FROM ws)) <> "url") AS padded_count
+FROM drivers
+UNION ALL
+SELECT 'constructors' AS table_name, 'constructorId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "constructorId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM constructors
+UNION ALL
+SELECT 'constructors' AS table_name, 'constructorRef' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "constructorRef" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "constructorRef" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("constructorRef", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("constructorRef", (SELECT w FROM ws)) <> ''
+                        AND trim("constructorRef", (SELECT w FROM ws)) <> "constructorRef") AS padded_count
+FROM constructors
+UNION ALL
+SELECT 'constructors' AS table_name, 'name' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "name" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "name" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("name", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("name", (SELECT w FROM ws)) <> ''
+                        AND trim("name", (SELECT w FROM ws)) <> "name") AS padded_count
+FROM constructors
+UNION ALL
+SELECT 'constructors' AS table_name, 'nationality' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "nationality" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "nationality" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("nationality", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("nationality", (SELECT w FROM ws)) <> ''
+                        AND trim("nationality", (SELECT w FROM ws)) <> "nationality") AS padded_count
+FROM constructors
+UNION ALL
+SELECT 'constructors' AS table_name, 'url' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "url" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "url" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("url", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("url", (SELECT w FROM ws)) <> ''
+                        AND trim("url", (SELECT w FROM ws)) <> "url") AS padded_count
+FROM constructors
+UNION ALL
+SELECT 'races' AS table_name, 'raceId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "raceId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'year' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "year" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'round' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "round" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'circuitId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "circuitId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'name' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "name" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "name" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("name", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("name", (SELECT w FROM ws)) <> ''
+                        AND trim("name", (SELECT w FROM ws)) <> "name") AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'date' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "date" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "date" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("date", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("date", (SELECT w FROM ws)) <> ''
+                        AND trim("date", (SELECT w FROM ws)) <> "date") AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'time' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "time" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "time" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("time", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("time", (SELECT w FROM ws)) <> ''
+                        AND trim("time", (SELECT w FROM ws)) <> "time") AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'url' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "url" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "url" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("url", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("url", (SELECT w FROM ws)) <> ''
+                        AND trim("url", (SELECT w FROM ws)) <> "url") AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'fp1_date' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "fp1_date" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "fp1_date" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("fp1_date", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("fp1_date", (SELECT w FROM ws)) <> ''
+                        AND trim("fp1_date", (SELECT w FROM ws)) <> "fp1_date") AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'fp1_time' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "fp1_time" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "fp1_time" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("fp1_time", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("fp1_time", (SELECT w FROM ws)) <> ''
+                        AND trim("fp1_time", (SELECT w FROM ws)) <> "fp1_time") AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'fp2_date' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "fp2_date" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "fp2_date" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("fp2_date", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("fp2_date", (SELECT w FROM ws)) <> ''
+                        AND trim("fp2_date", (SELECT w FROM ws)) <> "fp2_date") AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'fp2_time' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "fp2_time" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "fp2_time" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("fp2_time", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("fp2_time", (SELECT w FROM ws)) <> ''
+                        AND trim("fp2_time", (SELECT w FROM ws)) <> "fp2_time") AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'fp3_date' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "fp3_date" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "fp3_date" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("fp3_date", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("fp3_date", (SELECT w FROM ws)) <> ''
+                        AND trim("fp3_date", (SELECT w FROM ws)) <> "fp3_date") AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'fp3_time' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "fp3_time" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "fp3_time" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("fp3_time", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("fp3_time", (SELECT w FROM ws)) <> ''
+                        AND trim("fp3_time", (SELECT w FROM ws)) <> "fp3_time") AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'quali_date' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "quali_date" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "quali_date" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("quali_date", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("quali_date", (SELECT w FROM ws)) <> ''
+                        AND trim("quali_date", (SELECT w FROM ws)) <> "quali_date") AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'quali_time' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "quali_time" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "quali_time" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("quali_time", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("quali_time", (SELECT w FROM ws)) <> ''
+                        AND trim("quali_time", (SELECT w FROM ws)) <> "quali_time") AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'sprint_date' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "sprint_date" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "sprint_date" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("sprint_date", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("sprint_date", (SELECT w FROM ws)) <> ''
+                        AND trim("sprint_date", (SELECT w FROM ws)) <> "sprint_date") AS padded_count
+FROM races
+UNION ALL
+SELECT 'races' AS table_name, 'sprint_time' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "sprint_time" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "sprint_time" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("sprint_time", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("sprint_time", (SELECT w FROM ws)) <> ''
+                        AND trim("sprint_time", (SELECT w FROM ws)) <> "sprint_time") AS padded_count
+FROM races
+UNION ALL
+SELECT 'results' AS table_name, 'resultId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "resultId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'raceId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "raceId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'driverId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "driverId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'constructorId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "constructorId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'number' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "number" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "number" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("number", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("number", (SELECT w FROM ws)) <> ''
+                        AND trim("number", (SELECT w FROM ws)) <> "number") AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'grid' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "grid" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'position' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "position" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "position" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("position", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("position", (SELECT w FROM ws)) <> ''
+                        AND trim("position", (SELECT w FROM ws)) <> "position") AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'positionText' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "positionText" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "positionText" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("positionText", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("positionText", (SELECT w FROM ws)) <> ''
+                        AND trim("positionText", (SELECT w FROM ws)) <> "positionText") AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'positionOrder' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "positionOrder" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'points' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "points" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'laps' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "laps" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'time' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "time" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "time" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("time", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("time", (SELECT w FROM ws)) <> ''
+                        AND trim("time", (SELECT w FROM ws)) <> "time") AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'milliseconds' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "milliseconds" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "milliseconds" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("milliseconds", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("milliseconds", (SELECT w FROM ws)) <> ''
+                        AND trim("milliseconds", (SELECT w FROM ws)) <> "milliseconds") AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'fastestLap' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "fastestLap" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "fastestLap" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("fastestLap", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("fastestLap", (SELECT w FROM ws)) <> ''
+                        AND trim("fastestLap", (SELECT w FROM ws)) <> "fastestLap") AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'rank' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "rank" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "rank" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("rank", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("rank", (SELECT w FROM ws)) <> ''
+                        AND trim("rank", (SELECT w FROM ws)) <> "rank") AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'fastestLapTime' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "fastestLapTime" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "fastestLapTime" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("fastestLapTime", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("fastestLapTime", (SELECT w FROM ws)) <> ''
+                        AND trim("fastestLapTime", (SELECT w FROM ws)) <> "fastestLapTime") AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'fastestLapSpeed' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "fastestLapSpeed" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "fastestLapSpeed" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("fastestLapSpeed", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("fastestLapSpeed", (SELECT w FROM ws)) <> ''
+                        AND trim("fastestLapSpeed", (SELECT w FROM ws)) <> "fastestLapSpeed") AS padded_count
+FROM results
+UNION ALL
+SELECT 'results' AS table_name, 'statusId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "statusId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM results
+UNION ALL
+SELECT 'driver_standings' AS table_name, 'driverStandingsId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "driverStandingsId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM driver_standings
+UNION ALL
+SELECT 'driver_standings' AS table_name, 'raceId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "raceId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM driver_standings
+UNION ALL
+SELECT 'driver_standings' AS table_name, 'driverId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "driverId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM driver_standings
+UNION ALL
+SELECT 'driver_standings' AS table_name, 'points' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "points" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM driver_standings
+UNION ALL
+SELECT 'driver_standings' AS table_name, 'position' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "position" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM driver_standings
+UNION ALL
+SELECT 'driver_standings' AS table_name, 'positionText' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "positionText" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "positionText" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("positionText", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("positionText", (SELECT w FROM ws)) <> ''
+                        AND trim("positionText", (SELECT w FROM ws)) <> "positionText") AS padded_count
+FROM driver_standings
+UNION ALL
+SELECT 'driver_standings' AS table_name, 'wins' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "wins" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM driver_standings
+UNION ALL
+SELECT 'constructor_standings' AS table_name, 'constructorStandingsId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "constructorStandingsId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM constructor_standings
+UNION ALL
+SELECT 'constructor_standings' AS table_name, 'raceId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "raceId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM constructor_standings
+UNION ALL
+SELECT 'constructor_standings' AS table_name, 'constructorId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "constructorId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM constructor_standings
+UNION ALL
+SELECT 'constructor_standings' AS table_name, 'points' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "points" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM constructor_standings
+UNION ALL
+SELECT 'constructor_standings' AS table_name, 'position' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "position" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM constructor_standings
+UNION ALL
+SELECT 'constructor_standings' AS table_name, 'positionText' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "positionText" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "positionText" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("positionText", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("positionText", (SELECT w FROM ws)) <> ''
+                        AND trim("positionText", (SELECT w FROM ws)) <> "positionText") AS padded_count
+FROM constructor_standings
+UNION ALL
+SELECT 'constructor_standings' AS table_name, 'wins' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "wins" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM constructor_standings
+UNION ALL
+SELECT 'constructor_results' AS table_name, 'constructorResultsId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "constructorResultsId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM constructor_results
+UNION ALL
+SELECT 'constructor_results' AS table_name, 'raceId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "raceId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM constructor_results
+UNION ALL
+SELECT 'constructor_results' AS table_name, 'constructorId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "constructorId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM constructor_results
+UNION ALL
+SELECT 'constructor_results' AS table_name, 'points' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "points" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM constructor_results
+UNION ALL
+SELECT 'constructor_results' AS table_name, 'status' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "status" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "status" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("status", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("status", (SELECT w FROM ws)) <> ''
+                        AND trim("status", (SELECT w FROM ws)) <> "status") AS padded_count
+FROM constructor_results
+UNION ALL
+SELECT 'qualifying' AS table_name, 'qualifyId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "qualifyId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM qualifying
+UNION ALL
+SELECT 'qualifying' AS table_name, 'raceId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "raceId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM qualifying
+UNION ALL
+SELECT 'qualifying' AS table_name, 'driverId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "driverId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM qualifying
+UNION ALL
+SELECT 'qualifying' AS table_name, 'constructorId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "constructorId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM qualifying
+UNION ALL
+SELECT 'qualifying' AS table_name, 'number' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "number" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM qualifying
+UNION ALL
+SELECT 'qualifying' AS table_name, 'position' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "position" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM qualifying
+UNION ALL
+SELECT 'qualifying' AS table_name, 'q1' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "q1" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "q1" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("q1", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("q1", (SELECT w FROM ws)) <> ''
+                        AND trim("q1", (SELECT w FROM ws)) <> "q1") AS padded_count
+FROM qualifying
+UNION ALL
+SELECT 'qualifying' AS table_name, 'q2' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "q2" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "q2" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("q2", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("q2", (SELECT w FROM ws)) <> ''
+                        AND trim("q2", (SELECT w FROM ws)) <> "q2") AS padded_count
+FROM qualifying
+UNION ALL
+SELECT 'qualifying' AS table_name, 'q3' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "q3" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "q3" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("q3", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("q3", (SELECT w FROM ws)) <> ''
+                        AND trim("q3", (SELECT w FROM ws)) <> "q3") AS padded_count
+FROM qualifying
+UNION ALL
+SELECT 'pit_stops' AS table_name, 'raceId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "raceId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM pit_stops
+UNION ALL
+SELECT 'pit_stops' AS table_name, 'driverId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "driverId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM pit_stops
+UNION ALL
+SELECT 'pit_stops' AS table_name, 'stop' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "stop" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM pit_stops
+UNION ALL
+SELECT 'pit_stops' AS table_name, 'lap' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "lap" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM pit_stops
+UNION ALL
+SELECT 'pit_stops' AS table_name, 'time' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "time" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "time" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("time", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("time", (SELECT w FROM ws)) <> ''
+                        AND trim("time", (SELECT w FROM ws)) <> "time") AS padded_count
+FROM pit_stops
+UNION ALL
+SELECT 'pit_stops' AS table_name, 'duration' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "duration" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "duration" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("duration", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("duration", (SELECT w FROM ws)) <> ''
+                        AND trim("duration", (SELECT w FROM ws)) <> "duration") AS padded_count
+FROM pit_stops
+UNION ALL
+SELECT 'pit_stops' AS table_name, 'milliseconds' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "milliseconds" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM pit_stops
+UNION ALL
+SELECT 'lap_times' AS table_name, 'raceId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "raceId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM lap_times
+UNION ALL
+SELECT 'lap_times' AS table_name, 'driverId' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "driverId" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM lap_times
+UNION ALL
+SELECT 'lap_times' AS table_name, 'lap' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "lap" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM lap_times
+UNION ALL
+SELECT 'lap_times' AS table_name, 'position' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "position" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM lap_times
+UNION ALL
+SELECT 'lap_times' AS table_name, 'time' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "time" IS NULL) AS null_count,
+       count(*) FILTER (WHERE "time" = '\N') AS marker_count,
+       count(*) FILTER (WHERE trim("time", (SELECT w FROM ws)) = '') AS blank_count,
+       count(*) FILTER (WHERE trim("time", (SELECT w FROM ws)) <> ''
+                        AND trim("time", (SELECT w FROM ws)) <> "time") AS padded_count
+FROM lap_times
+UNION ALL
+SELECT 'lap_times' AS table_name, 'milliseconds' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "milliseconds" IS NULL) AS null_count, CAST(0 AS BIGINT) AS marker_count,
+       CAST(0 AS BIGINT) AS blank_count,
+       CAST(0 AS BIGINT) AS padded_count
+FROM lap_times
