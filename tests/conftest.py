@@ -53,14 +53,21 @@ def odd_dir() -> str:
     return os.path.join(DATA_DIR, "odd")
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+# Spark type name -> DuckDB type name, for the types the jobs return.
+SPARK_TO_DUCKDB = {
+    "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
+    "boolean": "BOOLEAN", "date": "DATE", "array<bigint>": "BIGINT[]",
+}
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     con = duckdb.connect()
     for name in RAW_TABLES:
         con.execute(
             f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')"
         )
     rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
+    cols = [(d[0], str(d[1])) for d in rel.description]
     return cols, rel.fetchall()
 
 
@@ -87,9 +94,9 @@ def normalized(rows) -> list[tuple]:
 
 
 def assert_matches_sql(df, folder: str, sql: str) -> None:
-    """The DataFrame equals the SQL result as a multiset, with the same column names."""
+    """The DataFrame equals the SQL result as a multiset, with the same column names and types."""
     cols, expected = duckdb_rows(folder, sql)
-    assert df.columns == cols
+    assert [(c, SPARK_TO_DUCKDB.get(t, t)) for c, t in df.dtypes] == cols
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(expected)
     assert normalized(got) == normalized(expected)
