@@ -439,6 +439,11 @@ def quality_report_all(spark: SparkSession, root: str) -> DataFrame:
 
 # Building blocks over whole tables ---------------------------------------------------------------
 
+def project_rename(spark: SparkSession, root: str) -> DataFrame:
+    """Team columns kept, reordered and renamed into the staging naming scheme."""
+    return building_blocks.team_columns_renamed(model(spark, root).raw("constructors"))
+
+
 def comparison_flags(spark: SparkSession, root: str) -> DataFrame:
     """Winner, podium, pole and points-finish flags from raw results; NULL in gives NULL out."""
     return building_blocks.comparison_flags(model(spark, root).raw("results"))

@@ -14,6 +14,7 @@ from paddock.operators.relational import (
     first_n_distinct,
     left_lookup,
     null_safe_join,
+    project_rename,
     running_totals,
     top_one,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "null_safe_join",
     "numbered_top",
     "ordered_numbering",
+    "project_rename",
     "running_totals",
     "top_k_per_group",
     "top_one",

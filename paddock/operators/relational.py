@@ -26,6 +26,11 @@ def null_safe_join(
     return left.join(r, cond, how).drop(*[f"__rk_{k}" for k in keys])
 
 
+def project_rename(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Keep, reorder and rename columns: ``columns`` maps input name to output name, in order."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
+
+
 def left_lookup(
     fact: DataFrame,
     dim: DataFrame,

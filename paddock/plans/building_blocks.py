@@ -29,6 +29,7 @@ from paddock.operators import (
     check_unique,
     first_n_distinct,
     left_lookup,
+    project_rename,
     top_one,
 )
 
@@ -37,6 +38,15 @@ DRIVER = "driver_id"
 
 # Projections, flags and filters -----------------------------------------------------------------
 
+def team_columns_renamed(constructors: DataFrame) -> DataFrame:
+    """Team columns kept, reordered and renamed into the staging naming scheme."""
+    return project_rename(constructors, {
+        "constructorId": "constructor_id", "constructorRef": "constructor_ref",
+        "name": "constructor_name", "nationality": "constructor_nationality",
+        "url": "wikipedia_url",
+    })
+
+
 def comparison_flags(results: DataFrame) -> DataFrame:
     """Winner, podium, pole and points-finish flags from raw results; NULL in gives NULL out."""
     return results.select(
