@@ -301,12 +301,33 @@ def pit_stop_strategy_mix(stg_pit_stops: DataFrame) -> DataFrame:
     return per_driver.groupBy("race_id", "stops_made").agg(F.count(F.lit(1)).alias("drivers"))
 
 
+def exact_lower_median(df: DataFrame, group_by: list[str], value: str) -> DataFrame:
+    """Per group, the value at position ceil(n/2) of its n non-NULL values in ascending order.
+
+    Values are first counted per (group, value), so a group with many rows crosses the shuffle as
+    one row per distinct value; running counts over those distinct values then pick the median
+    without holding a group's rows in one buffer.
+    """
+    hist = df.where(F.col(value).isNotNull()).groupBy(*group_by, value).agg(
+        F.count(F.lit(1)).alias("__c")
+    )
+    group = Window.partitionBy(*group_by)
+    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select(
+        *group_by, value, F.sum("__c").over(running).alias("__cum"),
+        F.sum("__c").over(group).alias("__n"),
+    )
+    return ranked.where(F.col("__cum") >= F.ceil(F.col("__n") / 2)).groupBy(*group_by).agg(
+        F.min(value).alias(f"median_{value}")
+    )
+
+
 def pit_stop_team_season(
     stg_pit_stops: DataFrame, stg_results: DataFrame, stg_races: DataFrame
 ) -> DataFrame:
     """Stop counts and stop-time statistics per team and season.
 
-    The median is the value at position ceil(n/2) of the n timed stops (``percentile_disc``).
+    The median is the value at position ceil(n/2) of the n timed stops in ascending order.
     """
     stops = stg_pit_stops.distinct()
     teams = stg_results.where(F.col("constructor_id").isNotNull()).groupBy(
@@ -315,15 +336,18 @@ def pit_stop_team_season(
     rows = stops.join(teams, ["race_id", "driver_id"]).join(
         single_season_races(stg_races), "race_id"
     )
+    keys = ["constructor_id", "season_year"]
     ms = F.col("stop_milliseconds")
-    return rows.groupBy("constructor_id", "season_year").agg(
+    stats = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("stops"),
         F.count(ms).alias("timed_stops"),
         F.avg(ms).alias("avg_ms"),
         F.min(ms).alias("min_ms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY stop_milliseconds)")
-        .cast("bigint").alias("median_ms"),
     )
+    median = exact_lower_median(rows, keys, "stop_milliseconds").withColumnRenamed(
+        "median_stop_milliseconds", "median_ms"
+    )
+    return stats.join(median, keys, "left")
 
 
 def weekend_format_by_season(races: DataFrame) -> DataFrame:

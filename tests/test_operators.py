@@ -82,3 +82,20 @@ def test_quality_checks(spark):
     vals = spark.createDataFrame([("a",), ("x",), ("x",), (None,)], "v string")
     got = [tuple(r) for r in check_accepted_values(vals, "v", ["a"]).collect()]
     assert got == [("x", 2)]
+
+
+def test_exact_lower_median_matches_sorting(spark):
+    from paddock.plans.laps import exact_lower_median
+
+    rnd = random.Random(3)
+    rows = [(0, rnd.choice([None, 1, 2, 2, 3, 5, 8])) for _ in range(501)]
+    rows += [(g, rnd.randint(0, 9)) for g in (1, 2, 3) for _ in range(g * 2)]
+    rows += [(4, None)]
+    df = spark.createDataFrame(rows, "g long, v long")
+    got = {r["g"]: r["median_v"] for r in exact_lower_median(df, ["g"], "v").collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        values = sorted(v for h, v in rows if h == g and v is not None)
+        if values:
+            want[g] = values[-(-len(values) // 2) - 1]
+    assert got == want
