@@ -626,3 +626,14 @@ def circuit_lap_time_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per circuit: timed laps, races with timing, fastest lap, approximate median and p90."""
     raw = model(spark, root).raw
     return laps.circuit_lap_time_profile(raw("lap_times"), raw("races"))
+
+
+def lap_time_outliers_by_race(spark: SparkSession, root: str) -> DataFrame:
+    """Per race and driver: timed laps, median lap, laps slower than 1.5 times it, slowest."""
+    return laps.lap_time_outliers_by_race(model(spark, root).raw("lap_times"))
+
+
+def pit_stop_loss_by_circuit(spark: SparkSession, root: str) -> DataFrame:
+    """Per circuit: time lost per pit stop, from the laps into and out of the pit lane."""
+    raw = model(spark, root).raw
+    return laps.pit_stop_loss_by_circuit(raw("lap_times"), raw("pit_stops"), raw("races"))

@@ -405,3 +405,67 @@ def circuit_lap_time_profile(lap_times: DataFrame, races: DataFrame,
         F.col("circuitId").alias("circuit_id"), "timed_laps", "races", "best_ms",
         F.col("q")[0].alias("median_ms"), F.col("q")[1].alias("p90_ms"),
     )
+
+
+# Ratio to a driver's median lap above which a lap counts as an outlier (safety car, red flag).
+SLOW_LAP_RATIO = 1.5
+
+
+def _driver_race_medians(rows: DataFrame) -> DataFrame:
+    return exact_lower_median(rows, ["raceId", "driverId"], "milliseconds").withColumnRenamed(
+        "median_milliseconds", "median_ms"
+    )
+
+
+def lap_time_outliers_by_race(lap_times: DataFrame, ratio: float = SLOW_LAP_RATIO) -> DataFrame:
+    """Per race and driver: timed laps, median lap, laps slower than ``ratio`` times it, slowest.
+
+    The median is the lap at position ceil(n/2) of the driver's n distinct timed laps in that
+    race, computed from per-value counts.
+    """
+    rows = _distinct_laps(lap_times, "raceId", "driverId", "lap", "milliseconds")
+    medians = _driver_race_medians(rows)
+    joined = rows.join(medians, _LAP_KEYS)
+    return joined.groupBy(*_LAP_KEYS).agg(
+        F.count(F.lit(1)).alias("timed_laps"),
+        F.first("median_ms").alias("median_ms"),
+        F.count_if(F.col("milliseconds") > F.col("median_ms") * ratio).alias("slow_laps"),
+        F.max("milliseconds").alias("slowest_ms"),
+    ).select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "timed_laps",
+        "median_ms", "slow_laps", "slowest_ms",
+    )
+
+
+def pit_stop_loss_by_circuit(
+    lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame
+) -> DataFrame:
+    """Per circuit: time lost per pit stop, from the laps into and out of the pit lane.
+
+    A stop on lap L costs lap L plus lap L + 1 minus twice the driver's median lap in that race.
+    Stops without both laps timed are left out.
+    """
+    rows = _distinct_laps(lap_times, "raceId", "driverId", "lap", "milliseconds")
+    medians = _driver_race_medians(rows)
+    laps = rows.select("raceId", "driverId", "lap", "milliseconds")
+    stops = pit_stops.select("raceId", "driverId", "stop", "lap").where(
+        F.col("raceId").isNotNull() & F.col("driverId").isNotNull() & F.col("lap").isNotNull()
+    ).distinct()
+    in_lap = laps.withColumnRenamed("milliseconds", "in_ms")
+    out_lap = laps.select(
+        "raceId", "driverId", (F.col("lap") - 1).alias("lap"), F.col("milliseconds").alias("out_ms")
+    )
+    measured = (
+        stops.join(in_lap, ["raceId", "driverId", "lap"])
+        .join(out_lap, ["raceId", "driverId", "lap"])
+        .join(medians, _LAP_KEYS)
+        .join(single_row_races(races).where(F.col("circuitId").isNotNull())
+              .select("raceId", "circuitId"), "raceId")
+        .withColumn("loss_ms", F.col("in_ms") + F.col("out_ms") - 2 * F.col("median_ms"))
+    )
+    return measured.groupBy("circuitId").agg(
+        F.count(F.lit(1)).alias("stops_measured"),
+        F.avg("loss_ms").alias("avg_loss_ms"),
+        F.min("loss_ms").alias("min_loss_ms"),
+        F.max("loss_ms").alias("max_loss_ms"),
+    ).withColumnRenamed("circuitId", "circuit_id")
