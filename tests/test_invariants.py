@@ -35,3 +35,16 @@ def test_partitioned_fact_reads_the_same_rows(spark, sf0001, tmp_path):
     assert stored.columns == jobs.fct_race_results(spark, sf0001).columns
     plan = stored.where("season_year = 2000")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(season_year" in plan
+
+
+def test_republished_staging_shows_reloaded_rows(spark, sf0001, tmp_path):
+    read = folder_reader(spark, sf0001)
+    ensure_database(spark, "repub_raw", str(tmp_path / "raw"))
+    for name in {t for _, t in STAGING_MODELS.values()}:
+        replace_table(spark, read(name), "repub_raw", name)
+    publish_staging(spark, "repub_raw")
+    before = spark.table("stg_results").count()
+    replace_table(spark, read("results").where("positionOrder <= 3"), "repub_raw", "results")
+    publish_staging(spark, "repub_raw")
+    after = spark.table("stg_results").count()
+    assert after == read("results").where("positionOrder <= 3").count() < before
