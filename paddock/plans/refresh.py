@@ -145,7 +145,7 @@ class _RefreshLock:
 
     def __init__(self, spark: SparkSession, database: str, stale_after: dt.timedelta):
         self.spark, self.name, self.stale_after = spark, f"`{database}`.`{_LOCK_TABLE}`", stale_after
-        self.app = spark.sparkContext.applicationId
+        self.app = spark.conf.get("spark.app.id", None) or spark.conf.get("spark.app.name")
 
     def _create(self) -> None:
         self.spark.sql(f"CREATE TABLE {self.name} (holder STRING, since TIMESTAMP) USING parquet")

@@ -25,11 +25,18 @@ def local_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any.
+
+    Falls back to a folder set on the context; sessions without a context (Spark Connect) rely
+    on the setting alone.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
 
 
 def reusable(df: DataFrame) -> DataFrame:
