@@ -1,9 +1,11 @@
 """Command line: run the full refresh, one job, or the lap-ingest stream on the current cluster.
 
-    spark-submit paddock/__main__.py refresh --landing s3a://bucket/landing --raw raw --marts marts
-    spark-submit paddock/__main__.py job dim_drivers --tables /data/raw --out /data/out/dim_drivers
-    spark-submit paddock/__main__.py ingest-laps --landing /in/laps --table /data/laps \\
-        --checkpoint /chk/laps --continuous
+    spark-submit --py-files paddock.zip paddock/__main__.py refresh \\
+        --landing s3a://bucket/landing --raw raw --marts marts
+    spark-submit --py-files paddock.zip paddock/__main__.py job dim_drivers \\
+        --tables /data/raw --out /data/out/dim_drivers
+    spark-submit --py-files paddock.zip paddock/__main__.py ingest-laps \\
+        --landing /in/laps --table /data/laps --checkpoint /chk/laps --continuous
 
 The session comes from the submitting environment (master, memory, checkpoint folder).
 """
