@@ -16,6 +16,8 @@ from paddock.llm.mixing import mix_sources, word_count
 from paddock.llm.neighbours import nearest_vectors
 from paddock.llm.packing import pack_documents
 from paddock.llm.quality import fit_from_tables, quality_score
+from paddock.llm.repeated_passages import without_repeats
+from paddock.llm.shingle_join import near_duplicates
 from paddock.llm.token_lengths import default_ranks, length_histogram, with_token_counts
 from paddock.llm.web_archive import archive_round_trip
 
@@ -134,3 +136,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     return nearest_vectors(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document."""
+    return near_duplicates(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing passages of 50 bytes that an earlier document has does to every document."""
+    return without_repeats(read(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -128,11 +128,11 @@ class LineModel:
         return np.clip(np.concatenate(scores), 0, 1) if scores else np.empty(0)
 
 
-def fit(texts: list[str | None], labels: list[int], steps: int = 400, penalty: float = 1e-3) -> LineModel:
+def fit(texts: list[str | None], labels: list[int], steps: int = 250, penalty: float = 1e-3) -> LineModel:
     """A model under which the lines of good texts are good and those of bad texts bad.
 
-    Maximises the penalised likelihood by Adam over all texts at once; each text counts once
-    however many lines it has. Without texts every line gets even odds.
+    Maximises the penalised likelihood by Adam over all texts at once. Both labels weigh the same
+    in total, and each text of a label the same however many lines it has. Without texts every line gets even odds.
     """
     model = LineModel(np.zeros(3 * N_OWN), np.zeros((2, 2)))
     if not texts:
@@ -140,7 +140,8 @@ def fit(texts: list[str | None], labels: list[int], steps: int = 400, penalty: f
     x, _, first = line_features(pa.array(texts, pa.string()))
     size = np.diff(np.append(first, len(x)))
     truth = np.repeat(np.asarray(labels, float), size)
-    share = np.repeat(1 / size, size) / len(texts)
+    shares = np.bincount(labels, minlength=2) * max(len(set(labels)), 1)
+    share = np.repeat(1 / size / shares[np.asarray(labels)], size)
     inner = np.setdiff1d(np.arange(len(x)), first, assume_unique=True)
     same = np.zeros((len(inner), 2, 2))
     same[np.arange(len(inner)), truth[inner].astype(int), truth[inner].astype(int)] = 1
