@@ -64,7 +64,7 @@ _known: dict[int, np.ndarray] = {}
 def _powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64, kept for the next call."""
     if len(_known.get(base, ())) < n:
-        powers = np.full(max(n, 5 << 20), base, np.uint64)
+        powers = np.full(max(n, 3 << 20), base, np.uint64)
         powers[0] = 1
         _known[base] = np.multiply.accumulate(powers)
     return _known[base][:n]
@@ -85,7 +85,7 @@ def common_features(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(out, pa.int64())
 
 
-def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5, pivots: int = 1) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
     Two documents link when ``percent`` of their joint shingles are common; a component has the
@@ -96,10 +96,13 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5) ->
        can't link and drops out.
     2. Documents with equal sets become one row.
     3. A linked pair shares one of the rarest shingles of both: so many that the others alone fall
-       short of ``percent``. In each such column the smallest id is the pivot, and the product's
-       entries of all others with their pivot are worked out exactly.
-    4. Pairs of the same column that this left in different components are compared too, unless
+       short of ``percent``. In each such column the document with the least text of its own is the
+       pivot, and the product's entries of all others with their pivot are worked out exactly.
+       Columns whose other documents are then in one component are done; the rest get another
+       pivot, up to ``pivots`` times.
+    4. Pairs of the same column that are still in different components are compared too, unless
        their sizes or, by the triangle inequality, their distances from the pivot rule them out.
+       A pair's first common column bounds its overlap by the shingles from there on.
 
     So a large group of copies costs an entry per copy, not per pair, and no link is lost. Null and
     empty texts have no shingles and stay alone. Rows that repeat a ``doc_id`` link like others and
@@ -139,9 +142,22 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5) ->
             out.append(own[order].astype(np.int64))
         return pa.array(out, pa.list_(pa.int64()))
 
-    columns = stored(sets.select("id", "n", F.explode(rarest("features", "n")).alias("column")), "rarest-shingles")
-    pivots = columns.groupBy("column").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
-    entries = columns.join(pivots.drop("last"), "column")
+    lone = F.col("n") - F.length("features") / 8  # shingles that no other document has
+    columns = stored(
+        sets.select(
+            "id", "n", F.struct((lone / F.col("n")).alias("lone"), "id").alias("rank"), lone.alias("lone"),
+            F.posexplode(rarest("features", "n")).alias("at", "column"),
+        ).select("id", "n", "rank", (F.col("n") - F.col("lone") - F.col("at")).cast("long").alias("left"), "column"),
+        "rarest-shingles",
+    )
+    # Columns with the same entries say the same; one of them is enough.
+    mark = F.xxhash64("id")
+    entries = columns.join(
+        columns.groupBy("column")
+        .agg(F.count("*").alias("size"), F.bit_xor(mark).alias("one"), F.sum(mark % (1 << 40)).alias("two"))
+        .where("size > 1").groupBy("size", "one", "two").agg(F.min("column").alias("column")).select("column"),
+        "column",
+    )
 
     def product(pairs: DataFrame) -> DataFrame:
         """The overlap of each pair (``a``, ``b``) and the sizes of both."""
@@ -151,35 +167,42 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5) ->
             "a", "b", "n_a", "n_b", common_features("f_a", "f_b").alias("overlap")
         )
 
-    by_pivot = stored(
-        product(
-            entries.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-        ),
-        "pivot-overlaps",
-    )
-    links = by_pivot.where(linked(F.col("overlap"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
-    part = connected_components(links).select("id", F.col("component").alias("part"))
+    links = documents.sparkSession.createDataFrame([], "a bigint, b bigint")
     distance = 1 - F.col("overlap") / (F.col("n_a") + F.col("n_b") - F.col("overlap"))
-    placed = (
-        entries.where("id <> pivot").join(part, "id", "left")
-        .join(part.select(F.col("id").alias("pivot"), F.col("part").alias("pivot_part")), "pivot", "left")
-        .join(by_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), distance.alias("far")), ["id", "pivot"])
-        .select(
-            "column", "id", "n", "far", F.coalesce("part", "id").alias("part"),
-            F.coalesce("pivot_part", "pivot").alias("pivot_part"),
+    for _ in range(pivots):
+        pivot = entries.groupBy("column").agg(F.min("rank")["id"].alias("pivot"))
+        entries = stored(entries.join(pivot, "column").where("id <> pivot"), "column-entries")
+        by_pivot = stored(
+            product(entries.select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()), "pivot-overlaps"
         )
-    )
-    placed = stored(placed, "column-entries")
-    mixed_columns = placed.where("part <> pivot_part").select("column").distinct()
-    rest = placed.join(mixed_columns, "column")
+        links = links.union(
+            by_pivot.where(linked(F.col("overlap"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+        )
+        part = connected_components(links).select("id", F.col("component").alias("part"))
+        entries = (
+            entries.join(part, "id", "left")
+            .join(part.select(F.col("id").alias("pivot"), F.col("part").alias("pivot_part")), "pivot", "left")
+            .join(by_pivot.select(F.col("a").alias("id"), F.col("b").alias("pivot"), distance.alias("far")), ["id", "pivot"])
+            .select(
+                "column", "id", "n", "rank", "left", "far", F.coalesce("part", "id").alias("part"),
+                F.coalesce("pivot_part", "pivot").alias("pivot_part"),
+            )
+        )
+        entries = stored(entries, "placed-entries")
+        open_columns = entries.groupBy("column").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+        entries = entries.join(open_columns.where("low < high").select("column"), "column")
+        rest, entries = entries, entries.select("column", "id", "n", "rank", "left")
+    rest = stored(rest, "open-entries")
     u, v = rest.where("part <> pivot_part").alias("u"), rest.alias("v")
     close = (
         (F.col("u.column") == F.col("v.column")) & (F.col("u.part") != F.col("v.part"))
         & ((F.col("v.part") == F.col("v.pivot_part")) | (F.col("u.id") < F.col("v.id")))
         & (F.abs(F.col("u.far") - F.col("v.far")) <= 1 - percent / 100 + 1e-9)
-        & (100 * F.least("u.n", "v.n") >= percent * F.greatest("u.n", "v.n"))
+        & ((100 + percent) * F.least("u.left", "v.left") >= percent * (F.col("u.n") + F.col("v.n")))
+    )
+    others = stored(
+        product(u.join(v, close).select(F.col("u.id").alias("a"), F.col("v.id").alias("b")).distinct()), "other-overlaps"
     )
-    others = product(u.join(v, close).select(F.col("u.id").alias("a"), F.col("v.id").alias("b")).distinct())
     more = others.where(linked(F.col("overlap"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
     final = connected_components(links.union(more)).withColumnRenamed("id", "set_id")
     members = (
