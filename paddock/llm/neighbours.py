@@ -181,7 +181,8 @@ def nearest_vectors(
                     found["embedding"] += [vector] * len(best)
                     found["vec_id"] += [i for _, i in best]
                     found["score"] += [-s for s, _ in best]
-        return pd.DataFrame(found)
+        kinds = {"embedding": object, "vec_id": "int64", "score": float}
+        return pd.DataFrame({name: pd.Series(found[name], dtype=kind) for name, kind in kinds.items()})
 
     kind = distinct.schema["embedding"].dataType.simpleString()
     near = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -21,6 +22,16 @@ from paddock.llm.texts import slices, text_bytes
 
 _GRAM = 16
 _SORTED_BYTES = 1 << 18
+_REMEMBERED = 1_000_000
+
+
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A 63-bit hash of the 16 bytes from each position on."""
+    word = np.empty(len(data) - 7, np.uint64)
+    for k in range(8):
+        part = np.ascontiguousarray(data[k : k + (len(data) - k) // 8 * 8]).view(np.uint64)
+        word[k::8] = part[: len(word[k::8])]
+    return mixed(word[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ (word[8:] + np.uint64(0x632BE59BD9B4E019))) >> np.uint64(1)
 
 
 def anchored_runs(
@@ -32,15 +43,9 @@ def anchored_runs(
     last. It depends on the window's bytes alone, so equal windows have equal anchors wherever
     they are.
     """
-    n = len(data)
-    if n < length:
+    if len(data) < length:
         return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64), np.empty(0, np.int64))
-    word = np.empty(n - 7, np.uint64)
-    for k in range(8):
-        part = np.ascontiguousarray(data[k : k + (n - k) // 8 * 8]).view(np.uint64)
-        word[k::8] = part[: len(word[k::8])]
-    best = mixed(word[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ (word[8:] + np.uint64(0x632BE59BD9B4E019)))
-    best >>= np.uint64(1)
+    best = gram_hashes(data)
     if frequencies is not None:
         common = frequencies.of(best >> np.uint64(64 - BITS)) > frequencies.common
         best |= common.astype(np.uint64) << np.uint64(63)
@@ -90,6 +95,54 @@ def first_owners(pieces: list[bytes], owners: list[int], length: int) -> list[li
     return out
 
 
+def _shared_prefix(one: bytes, other: bytes) -> int:
+    n = min(len(one), len(other))
+    differ = int.from_bytes(one[:n]) ^ int.from_bytes(other[:n])
+    return n - (differ.bit_length() + 7) // 8
+
+
+def _longest_shared(texts: list[bytes]) -> list[int]:
+    """For each text the longest beginning that it shares with another one."""
+    order = sorted(range(len(texts)), key=texts.__getitem__)
+    out = [0] * len(texts)
+    for i, j in zip(order, order[1:]):
+        n = _shared_prefix(texts[i], texts[j])
+        out[i], out[j] = max(out[i], n), max(out[j], n)
+    return out
+
+
+def shared_parts(anchors: list[int], pieces: list[bytes]) -> list[tuple[int, int]]:
+    """Where the part of each piece lies that can occur in another piece of its anchor.
+
+    Equal windows have their anchor at the same place, so they end where the pieces, laid upon each
+    other at the anchor, begin to differ. Pieces of one anchor must be neighbours. If a piece has
+    its anchor more than once, the pieces of that anchor are left whole.
+    """
+    offset = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
+    anchor = np.array(anchors, np.int64).view(np.uint64) & np.uint64((1 << 63) - 1)
+    hashes = gram_hashes(np.frombuffer(b"".join(pieces), np.uint8))
+    at = np.flatnonzero(hashes == np.repeat(anchor, np.diff(offset))[: len(hashes)])
+    owner = np.searchsorted(offset, at, side="right") - 1
+    at, owner = at[at + _GRAM <= offset[owner + 1]], owner[at + _GRAM <= offset[owner + 1]]
+    times = np.bincount(owner, minlength=len(pieces))
+    place = np.zeros(len(pieces), np.int64)
+    place[owner] = at - offset[owner]
+    places, once = place.tolist(), (times == 1).tolist()
+    out = [(0, len(p)) for p in pieces]
+    start = 0
+    while start < len(pieces):
+        stop = start
+        while stop < len(pieces) and anchors[stop] == anchors[start]:
+            stop += 1
+        if all(once[start:stop]):
+            after = _longest_shared([p[g:] for p, g in zip(pieces[start:stop], places[start:stop])])
+            before = _longest_shared([p[:g][::-1] for p, g in zip(pieces[start:stop], places[start:stop])])
+            for k, right, left in zip(range(start, stop), after, before):
+                out[k] = (places[k] - left, places[k] + right)
+        start = stop
+    return out
+
+
 def without_repeats(documents: DataFrame, length: int = 50, keep: Sequence[str] = ()) -> DataFrame:
     """What is left of each text without bytes that a document of smaller ``doc_id`` has too.
 
@@ -101,9 +154,11 @@ def without_repeats(documents: DataFrame, length: int = 50, keep: Sequence[str]
     id take nothing from each other; every row gives one row.
 
     1. Blocks of anchors show which recur; other windows can't be repeated.
-    2. Windows around recurring anchors travel as short pieces, equal ones as one with the least id.
-       Where an anchor has several pieces, suffix sorting finds the windows they share.
-    3. Spans with an earlier owner return to their documents.
+    2. Whole copies of an earlier text need no further look.
+    3. Windows around recurring anchors travel as short pieces, equal ones as one with the least id.
+       Where pieces of an anchor differ in that id, suffix sorting finds the windows they share;
+       ends that no other piece can share are cut off before.
+    4. Spans with an earlier owner return to their documents.
     """
     session = documents.sparkSession
     texts = documents.select(
@@ -119,12 +174,20 @@ def without_repeats(documents: DataFrame, length: int = 50, keep: Sequence[str]
 
     frequencies = feature_frequencies(texts, extractor(None))
     counts = session.sparkContext.broadcast(frequencies)
+    size = F.octet_length("text").cast("long")
+    whole = texts.where(size >= length).select("row", "id", size.alias("size"), F.md5("text").alias("copy"))
+    first = whole.groupBy("copy").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    copies = stored(
+        whole.join(first, "copy").where("id > least").select("row", "size").distinct(), "whole-copies"
+    )
     recurring = (
         recurring_features(texts, extractor(counts), frequencies, "row").where(F.length("recurring") > 0)
         .groupBy("row").agg(F.first("recurring").alias("recurring"))
+        .join(copies, "row", "left_anti")
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             done = 0
             for part in slices(batch.column(2)):
@@ -138,8 +201,9 @@ def without_repeats(documents: DataFrame, length: int = 50, keep: Sequence[str]
                     np.isin(short[a:b], found) for found, a, b in zip(own, edges[:-1], edges[1:])
                 ])
                 first, last, anchor, owner = first[known], last[known], anchor[known], owner[known]
-                whole, seen = data.tobytes(), set()
-                pieces, marks = [], []
+                whole, pieces, marks = data.tobytes(), [], []
+                if len(seen) > _REMEMBERED:
+                    seen.clear()
                 for a, b in zip(first.tolist(), (last + length).tolist()):
                     piece = whole[a:b]
                     mark = xxhash.xxh3_64_intdigest(piece)
@@ -167,14 +231,32 @@ def without_repeats(documents: DataFrame, length: int = 50, keep: Sequence[str]
         size = 0
 
         def result() -> pa.RecordBatch:
-            several = [k for k, x in enumerate(waiting) if any(
-                0 <= j < len(waiting) and waiting[j][0] == x[0] for j in (k - 1, k + 1)
-            )]
+            owners = defaultdict(set)
+            for x in waiting:
+                owners[x[0]].add(x[2])
+            several = [k for k, x in enumerate(waiting) if len(owners[x[0]]) > 1]
             runs = [[(0, len(x[4]) - length, x[2])] for x in waiting]
             if several:
-                sorted_runs = first_owners([waiting[k][4] for k in several], [waiting[k][2] for k in several], length)
-                for k, own in zip(several, sorted_runs):
-                    runs[k] = own
+                parts = shared_parts([waiting[k][0] for k in several], [waiting[k][4] for k in several])
+                least: dict[bytes, int] = {}
+                kinds = defaultdict(set)
+                for k, (a, b) in zip(several, parts):
+                    if b - a >= length:
+                        part = waiting[k][4][a:b]
+                        least[part] = min(waiting[k][2], least.get(part, waiting[k][2]))
+                        kinds[waiting[k][0]].add(part)
+                found = {p: [(0, len(p) - length, o)] for p, o in least.items()}
+                unlike = sorted(set().union(*(own for own in kinds.values() if len(own) > 1)))
+                if unlike:
+                    found.update(zip(unlike, first_owners(unlike, [least[p] for p in unlike], length)))
+                for k, (a, b) in zip(several, parts):
+                    if b - a >= length:
+                        whole = runs[k][0]
+                        runs[k] = [(a + i, a + j, o) for i, j, o in found[waiting[k][4][a:b]]]
+                        if a:
+                            runs[k].append((0, a - 1, whole[2]))
+                        if b - length < whole[1]:
+                            runs[k].append((b - length + 1, whole[1], whole[2]))
             rows = [
                 (x[0], x[1], [{"first": a, "last": b, "owner": o} for a, b, o in own if o < x[3]])
                 for x, own in zip(waiting, runs)
@@ -207,6 +289,7 @@ def without_repeats(documents: DataFrame, length: int = 50, keep: Sequence[str]
         ).alias("spans"))
         .where(F.size("spans") > 0)
         .groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        .union(copies.select("row", F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("size").alias("b")))))
     )
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
