@@ -100,18 +100,18 @@ def nearest_vectors(
     most_lists: int = 8192,
     sample_size: int = 50_000,
     copies: int = 3,
-    near_border: float = 1.15,
-    probes: int = 32,
-    reach: float = 1.9,
+    near_border: float = 1.2,
+    probes: int = 80,
+    reach: float = 2.5,
 ) -> DataFrame:
     """The ``k`` vectors of largest cosine found for each query, from all vectors but itself.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks queries. Every vector goes to
     the list of its nearest centroid, and to up to ``copies`` lists in all if it lies near their
-    border (squared distance at most ``near_border`` times the least). A query reads the lists
-    within ``reach`` times the squared distance of its nearest, up to ``probes``. Centroids are fitted on at most
-    ``sample_size`` vectors, one per ``list_size`` vectors up to ``most_lists``; they alone are
-    held in memory by every task. Cosines are computed in double precision.
+    border (squared distance at most ``near_border`` times the least). A query reads its eight
+    nearest lists and those within ``reach`` times the squared distance of the first, up to
+    ``probes``. Centroids are fitted on at most ``sample_size`` vectors, one per ``list_size``
+    vectors up to ``most_lists``; they alone are held in memory by every task. Cosines are computed in double precision.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id.
     Vectors without a direction, without an id, or of another length than most take no part. Equal
@@ -140,20 +140,21 @@ def nearest_vectors(
     points = _unit(_matrix(sample["embedding"].combine_chunks()))
     graph = spark.sparkContext.broadcast(fit_lists(points, max(1, min(most_lists, n // list_size))))
 
-    def assign(df: DataFrame, most: int, ratio: float) -> DataFrame:
+    def assign(df: DataFrame, least: int, most: int, ratio: float) -> DataFrame:
         @F.arrow_udf("array<int>")
         def lists(embedding: pa.Array) -> pa.Array:
             out = []
             for start in range(0, len(embedding), 2048):
                 found, far = graph.value.nearest(_unit(_matrix(embedding.slice(start, 2048))), max(most, 8))
                 keep = far <= ratio * far[:, :1] + 1e-12
+                keep[:, :least] = True
                 out += [row[ok][:most] for row, ok in zip(found, keep)]
             return pa.array(out, pa.list_(pa.int32()))
 
         return df.withColumn("list", F.explode(lists("embedding")))
 
-    postings = stored(assign(distinct, copies, near_border), "posting-lists")
-    questions = stored(assign(asked, probes, reach), "probed-lists")
+    postings = stored(assign(distinct, 1, copies, near_border), "posting-lists")
+    questions = stored(assign(asked, 8, probes, reach), "probed-lists")
     parts = [
         -(-(df.groupBy("list").count().agg(F.max("count")).first()[0] or 1) // _PART) for df in (postings, questions)
     ]

@@ -16,7 +16,7 @@ from paddock.llm.texts import slices
 BITS = 48
 _COUNTERS = 1 << 19
 _BLOCK_FEATURES = 2 << 20
-_CHUNK_FEATURES = 2 << 20
+_CHUNK_FEATURES = 1 << 20
 
 #: From texts to the distinct features of each text in ascending order, and how many it has.
 Extract = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
