@@ -80,6 +80,14 @@ def main(argv: list[str] | None = None) -> int:
         _jobs()[args.name](spark, args.tables).write.mode("overwrite").format(args.format).save(
             args.out
         )
+        if args.name.startswith("quality_report"):
+            from paddock.plans.quality_report import QualityCheckFailed, enforce
+
+            try:
+                enforce(spark.read.format(args.format).load(args.out))
+            except QualityCheckFailed as error:
+                print(error, file=sys.stderr)
+                return 1
         return 0
 
     from paddock.streaming.laps import start_lap_ingest

@@ -15,6 +15,10 @@ MISSING_MARKER = "\\N"
 _YMD = r"^\d{4}-\d{1,2}-\d{1,2}$"
 
 
+_WHOLE = r"^\s*[+-]?\d+\s*\z"
+_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -39,9 +43,9 @@ def listed(c: Column | str) -> Column:
     return nullif_marker(c).isNotNull()
 
 
-def _strict(c: Column | str, type_name: str) -> Column:
+def _strict(c: Column | str, type_name: str, pattern: str) -> Column:
     text = nullif_marker(c)
-    value = text.try_cast(type_name)
+    value = F.when(text.rlike(pattern), text.try_cast(type_name))
     failure = F.raise_error(F.concat(F.lit(f"not a valid {type_name}: "), text))
     return F.when(text.isNull() | value.isNotNull(), value).otherwise(failure.cast(type_name))
 
@@ -51,12 +55,15 @@ def strict_long(c: Column | str) -> Column:
 
     The check does not depend on the session's ANSI setting.
     """
-    return _strict(c, "bigint")
+    return _strict(c, "bigint", _WHOLE)
 
 
 def strict_double(c: Column | str) -> Column:
-    """Marker to NULL, then double; any other text that is not a number fails the job."""
-    return _strict(c, "double")
+    """Marker to NULL, then double; any other text that is not a decimal number fails the job.
+
+    Type suffixes, hexadecimal notation, ``NaN`` and infinities are not decimal numbers.
+    """
+    return _strict(c, "double", _DECIMAL)
 
 
 def parse_ymd_date(c: Column | str) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Doubles at or beyond this magnitude are already integral at any scale we round to.
-_INTEGRAL_ABOVE = 4.0e15
+# Doubles at or beyond this magnitude have no fractional part.
+_INTEGRAL_ABOVE = float(2**52)
 
 
 def _col(c: Column | str) -> Column:

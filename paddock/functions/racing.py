@@ -18,7 +18,7 @@ SEASON_ERAS: tuple[tuple[int, int | None, str], ...] = (
     (2022, None, "2022+ Ground Effect Era"),
 )
 
-_LAP_TIME = r"^(\d{1,9}):(\d{2})\.(\d{3})$"
+_LAP_TIME = r"^(\d+):(\d{2})\.(\d{3})\z"
 
 
 def season_era(year: Column | str) -> Column:
@@ -32,10 +32,12 @@ def season_era(year: Column | str) -> Column:
 
 
 def lap_time_ms(text: Column | str) -> Column:
-    """Milliseconds of a ``m:ss.mmm`` lap time; NULL for NULL, empty or any other text."""
+    """Milliseconds of a ``m:ss.mmm`` lap time; NULL for NULL, empty or any other text.
+
+    Minutes may have any number of digits; a time beyond the range of bigint gives NULL.
+    """
     text = F.col(text) if isinstance(text, str) else text
     ok = text.rlike(_LAP_TIME)
-    minutes = F.regexp_extract(text, _LAP_TIME, 1).cast("bigint")
-    seconds = F.regexp_extract(text, _LAP_TIME, 2).cast("bigint")
-    millis = F.regexp_extract(text, _LAP_TIME, 3).cast("bigint")
-    return F.when(ok, minutes * 60000 + seconds * 1000 + millis)
+    minutes = F.regexp_extract(text, _LAP_TIME, 1).try_cast("bigint")
+    rest = F.concat(F.regexp_extract(text, _LAP_TIME, 2), F.regexp_extract(text, _LAP_TIME, 3)).try_cast("bigint")
+    return F.when(ok, F.try_add(F.try_multiply(minutes, F.lit(60000)), rest))

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
-from concurrent.futures import ThreadPoolExecutor
+import time
+import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -137,48 +139,69 @@ def stored_tables(spark: SparkSession, ns: Namespaces) -> DataFrame:
 
 
 class _RefreshLock:
-    """A lock table in the marts namespace; creating a table that exists fails atomically.
+    """A lock table in the marts namespace whose properties name its holder and last sign of life.
 
-    A lock left behind by an interrupted run of this application, or older than ``stale_after``,
-    is taken over, so a rerun needs no manual cleanup.
+    Creating a table that exists fails, and the properties come with the table, so no one ever
+    sees a lock without a holder. While the run lives a thread renews the time. A lock that hasn't
+    been renewed for ``stale_after`` was left by a killed run and is taken over, so a rerun needs
+    no manual cleanup and a long run keeps its lock. Only the holder's own lock is released.
     """
 
     def __init__(self, spark: SparkSession, database: str, stale_after: dt.timedelta):
         self.spark, self.name, self.stale_after = spark, f"`{database}`.`{_LOCK_TABLE}`", stale_after
-        self.app = spark.conf.get("spark.app.id", None) or spark.conf.get("spark.app.name")
+        self.holder = uuid.uuid4().hex
+        self._done = threading.Event()
+        self._renewals = threading.Thread(target=self._renew, daemon=True)
+
+    def _properties(self) -> str:
+        return f"('holder' = '{self.holder}', 'renewed' = '{time.time():.0f}')"
+
+    def _create(self) -> bool:
+        try:
+            self.spark.sql(
+                f"CREATE TABLE {self.name} (held BOOLEAN) USING parquet TBLPROPERTIES {self._properties()}"
+            )
+        except AnalysisException as error:
+            if "ALREADY_EXISTS" in (error.getCondition() or ""):
+                return False
+            raise
+        return True
 
-    def _create(self) -> None:
-        self.spark.sql(f"CREATE TABLE {self.name} (holder STRING, since TIMESTAMP) USING parquet")
-        self.spark.createDataFrame(
-            [(self.app, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "holder string, since timestamp",
-        ).write.insertInto(self.name)
+    def _held(self) -> dict[str, str]:
+        """The lock's properties; none if there is no lock."""
+        try:
+            return {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+        except AnalysisException:
+            return {}
+
+    def _renew(self) -> None:
+        while not self._done.wait(self.stale_after.total_seconds() / 10):
+            if self._held().get("holder") == self.holder:
+                self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES {self._properties()}")
 
     def acquire(self) -> None:
         if not _ACTIVE.acquire(blocking=False):
             raise RefreshAlreadyRunning("a refresh is already running in this application")
         try:
-            try:
-                self._create()
-                return
-            except AnalysisException:
-                pass
-            held = self.spark.table(self.name).first()
-            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            stale = held is None or held["holder"] == self.app or (
-                held["since"] is not None and now - held["since"] > self.stale_after
-            )
-            if not stale:
-                raise RefreshAlreadyRunning(f"refresh lock held by {held['holder']}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-            self._create()
+            if not self._create():
+                held = self._held()
+                if held and time.time() - float(held.get("renewed", 0)) <= self.stale_after.total_seconds():
+                    raise RefreshAlreadyRunning(f"refresh lock held by {held.get('holder')}")
+                if self._held() == held:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+                if not self._create():
+                    raise RefreshAlreadyRunning("another run took over the refresh lock")
         except BaseException:
             _ACTIVE.release()
             raise
+        self._renewals.start()
 
     def release(self) -> None:
+        self._done.set()
+        self._renewals.join()
         try:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            if self._held().get("holder") == self.holder:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         finally:
             _ACTIVE.release()
 
@@ -190,7 +213,7 @@ def run_full_refresh(
     fail_on_checks: bool = True,
     on_step: Callable[[str], None] | None = None,
     parallelism: int = 4,
-    stale_after: dt.timedelta = dt.timedelta(hours=6),
+    stale_after: dt.timedelta = dt.timedelta(minutes=10),
     partition_fact_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Run audit, raw load, staging, marts and checks; return the quality report.

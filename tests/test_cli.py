@@ -11,6 +11,12 @@ def test_job_command_writes_the_result(spark, sf0001, tmp_path):
     assert spark.read.parquet(out).count() == spark.read.parquet(out).distinct().count() > 0
 
 
+def test_quality_job_writes_its_report_and_fails_when_a_check_does(spark, sf0001, tmp_path):
+    out = str(tmp_path / "report")
+    assert main(["job", "quality_report_all", "--tables", sf0001, "--out", out]) == 1
+    assert spark.read.parquet(out).where("not passed").count() > 0
+
+
 def test_ingest_laps_command_stores_distinct_rows(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -17,6 +17,7 @@ from paddock.functions import (
     rate_pct,
     round_half_away,
     season_era,
+    strict_double,
     strict_long,
 )
 
@@ -87,3 +88,22 @@ def test_strict_cast_fails_without_ansi_mode(spark):
             df.select(strict_long("s")).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_strict_double_takes_decimal_numbers_only(spark):
+    good = spark.createDataFrame([("1.5",), (" -2e3 ",), (".5",), ("\\N",), (None,)], "t string")
+    assert [r[0] for r in good.select(strict_double("t")).collect()] == [1.5, -2000.0, 0.5, None, None]
+    for text in ("1.5d", "0x1p3", "NaN", "Infinity", "", "1.5\n2"):
+        with pytest.raises(Exception, match="not a valid double"):
+            spark.createDataFrame([(text,)], "t string").select(strict_double("t")).collect()
+
+
+def test_lap_times_have_any_number_of_minutes_and_nothing_after(spark):
+    texts = ["1:23.456", "1:23.456\n", "1234567890:00.001", "9" * 30 + ":00.000", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(lap_time_ms("t")).collect()
+    assert [r[0] for r in rows] == [83456, None, 1234567890 * 60000 + 1, None, None, None]
+
+
+def test_halves_are_rounded_up_to_the_largest_double_that_has_them(spark):
+    value = 4.2e15 + 0.5
+    assert spark.range(1).select(round_half_away(F.lit(value), 0)).first()[0] == 4.2e15 + 1

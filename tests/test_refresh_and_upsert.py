@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 
+from paddock.plans import refresh
 from paddock.plans.refresh import Namespaces, RefreshAlreadyRunning, run_full_refresh
 from paddock.sources.catalog import ensure_database, replace_table
 from paddock.sources.landing import LandingIncomplete
@@ -13,9 +15,11 @@ from paddock.sources.upsert import ConflictingUpdates, upsert_table
 
 
 def _lock(spark, db: str, holder: str, since: dt.datetime) -> None:
-    spark.sql(f"CREATE TABLE {db}.refresh_lock (holder STRING, since TIMESTAMP) USING parquet")
-    spark.createDataFrame([(holder, since)], "holder string, since timestamp").write.insertInto(
-        f"{db}.refresh_lock")
+    renewed = since.replace(tzinfo=dt.timezone.utc).timestamp()
+    spark.sql(
+        f"CREATE TABLE {db}.refresh_lock (held BOOLEAN) USING parquet "
+        f"TBLPROPERTIES ('holder' = '{holder}', 'renewed' = '{renewed:.0f}')"
+    )
 
 
 def test_a_second_refresh_is_refused_while_one_holds_the_lock(spark, tmp_path):
@@ -55,3 +59,19 @@ def test_upsert_replaces_by_key(spark, tmp_path):
                                     "resultId long, positionText string, points double, seq int")
     upsert_table(spark, "upsert_db", "results", ordered, ["resultId"], order_by="seq")
     assert spark.table("upsert_db.results").where("resultId = 1").first()["positionText"] == "E"
+
+
+def test_a_running_refresh_renews_its_lock_and_releases_only_its_own(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS lock_own")
+    limit = dt.timedelta(seconds=2)
+    lock = refresh._RefreshLock(spark, "lock_own", limit)
+    lock.acquire()
+    time.sleep(3)
+    other = refresh._RefreshLock(spark, "lock_own", limit)
+    held = other._held()
+    assert held["holder"] == lock.holder and time.time() - float(held["renewed"]) <= 2
+    spark.sql("DROP TABLE lock_own.refresh_lock")
+    assert other._create()  # as if another application had taken over
+    lock.release()
+    assert other._held()["holder"] == other.holder
+    spark.sql("DROP TABLE lock_own.refresh_lock")
