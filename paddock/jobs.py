@@ -637,3 +637,22 @@ def pit_stop_loss_by_circuit(spark: SparkSession, root: str) -> DataFrame:
     """Per circuit: time lost per pit stop, from the laps into and out of the pit lane."""
     raw = model(spark, root).raw
     return laps.pit_stop_loss_by_circuit(raw("lap_times"), raw("pit_stops"), raw("races"))
+
+
+def constructor_championship_chart(spark: SparkSession, root: str, season_year: int = DEFAULT_SEASON
+                                   ) -> DataFrame:
+    """Points after every round of one season for that season's final top teams."""
+    return careers.constructor_championship_chart(
+        model(spark, root).fct_constructor_standings, season_year
+    )
+
+
+def teammate_career_duel(spark: SparkSession, root: str) -> DataFrame:
+    """Career-long finishing duels between any two drivers who were ever team-mates."""
+    return careers.teammate_career_duel(model(spark, root).fct_race_results)
+
+
+def season_points_rescored(spark: SparkSession, root: str) -> DataFrame:
+    """Every season rescored with today's points, next to the official final position."""
+    m = model(spark, root)
+    return careers.season_points_rescored(m.fct_race_results, m.fct_driver_standings)

@@ -443,6 +443,64 @@ def teammate_head_to_head(fct: DataFrame) -> DataFrame:
     return _duels(best, "races_together")
 
 
+def teammate_career_duel(fct: DataFrame) -> DataFrame:
+    """Finishing duels of any two drivers who were ever team-mates, over all teams and seasons."""
+    names = fct.where(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
+        F.max("driver_name").alias("driver_name")
+    )
+    duels = teammate_head_to_head(fct).groupBy("driver_a", "driver_b").agg(
+        F.countDistinct("season_year").alias("seasons"), F.countDistinct("constructor_id").alias("teams"),
+        *[F.sum(c).alias(c) for c in ("races_together", "a_ahead", "b_ahead", "level")],
+    )
+    for side in ("a", "b"):
+        duels = duels.join(
+            names.select(F.col("driver_id").alias(f"driver_{side}"), F.col("driver_name").alias(f"driver_{side}_name")),
+            f"driver_{side}", "left",
+        )
+    return duels.select(
+        "driver_a", "driver_b", "driver_a_name", "driver_b_name", "seasons", "teams", "races_together",
+        "a_ahead", "b_ahead", "level",
+    )
+
+
+# Points for finishing first to tenth.
+TODAYS_POINTS = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
+
+
+def season_points_rescored(fct: DataFrame, fct_driver_standings: DataFrame) -> DataFrame:
+    """Every season scored with today's points, next to the official final position.
+
+    A driver counts once per race, with the best finish. Positions are ranked among one row per
+    driver and season.
+    """
+    points = F.coalesce(
+        F.try_element_at(F.array(*[F.lit(p) for p in TODAYS_POINTS]),
+                         F.when(F.col("pos").between(1, len(TODAYS_POINTS)), F.col("pos")).cast("int")),
+        F.lit(0),
+    )
+    scored = (
+        fct.where(F.col("driver_id").isNotNull() & F.col("season_year").isNotNull())
+        .groupBy("season_year", "driver_id", "race_id")
+        .agg(F.min("finish_position").alias("pos"), F.max("driver_name").alias("driver_name"))
+        .groupBy("season_year", "driver_id")
+        .agg(F.max("driver_name").alias("driver_name"), F.count("race_id").alias("races"),
+             F.sum(points).cast("bigint").alias("rescored_points"))
+    )
+    latest = F.struct(F.col("race_round"), F.col("standing_id"))
+    official = fct_driver_standings.where(
+        F.col("driver_id").isNotNull() & F.col("season_year").isNotNull()
+    ).groupBy("season_year", "driver_id").agg(
+        F.max_by("championship_position", latest).alias("official_position")
+    )
+    place = F.rank().over(Window.partitionBy("season_year").orderBy(F.desc("rescored_points")))
+    return scored.withColumn("rescored_position", place.cast("bigint")).join(
+        official, ["season_year", "driver_id"], "left"
+    ).select(
+        "season_year", "driver_id", "driver_name", "races", "rescored_points", "rescored_position",
+        "official_position",
+    )
+
+
 def _duels(best: DataFrame, count_name: str) -> DataFrame:
     keys = ["season_year", "race_id", "constructor_id"]
     a = best.select(*keys, F.col("driver_id").alias("driver_a"), F.col("pos").alias("pos_a"))
@@ -581,21 +639,32 @@ def championship_race_chart(
     fct_driver_standings: DataFrame, season_year: int, size: int = 5
 ) -> DataFrame:
     """Points after every round of one season for that season's final top drivers."""
-    season = fct_driver_standings.where(F.col("season_year") == season_year).distinct()
+    return _race_chart(fct_driver_standings, "driver_id", "driver_name", season_year, size)
+
+
+def constructor_championship_chart(
+    fct_constructor_standings: DataFrame, season_year: int, size: int = 5
+) -> DataFrame:
+    """Points after every round of one season for that season's final top teams."""
+    return _race_chart(fct_constructor_standings, "constructor_id", "constructor_name", season_year, size)
+
+
+def _race_chart(standings: DataFrame, who: str, name: str, season_year: int, size: int) -> DataFrame:
+    season = standings.where(F.col("season_year") == season_year).distinct()
     last = _last_race_rows(season)
     pos, pts = F.col("championship_position"), F.col("cumulative_points")
     best = top_one(
-        last.where(F.col("driver_id").isNotNull()), ["driver_id"],
+        last.where(F.col(who).isNotNull()), [who],
         [pos.isNull(), pos, pts.isNull(), -pts], {"__pos": pos, "__pts": pts},
     )
     top = numbered_top(
         best,
-        [F.col("__pos").asc_nulls_last(), F.col("__pts").desc_nulls_last(), F.col("driver_id")],
+        [F.col("__pos").asc_nulls_last(), F.col("__pts").desc_nulls_last(), F.col(who)],
         size, "final_rank",
-    ).select("driver_id", "final_rank")
+    ).select(who, "final_rank")
     # ``top`` holds at most ``size`` rows, so broadcasting it is bounded.
-    return season.join(F.broadcast(top), "driver_id").select(
-        "final_rank", "driver_id", "driver_name", "race_id", "race_round", "cumulative_points",
+    return season.join(F.broadcast(top), who).select(
+        "final_rank", who, name, "race_id", "race_round", "cumulative_points",
         "championship_position",
     )
 

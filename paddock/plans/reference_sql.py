@@ -50,6 +50,9 @@ for _name in ("constructor_win_leaderboard", "constructor_nationality_breakdown"
 DEPENDS_ON["season_driver_champions"] = ["fct_driver_standings"]
 DEPENDS_ON["championship_race_chart"] = ["fct_driver_standings"]
 DEPENDS_ON["season_constructor_champions"] = ["fct_constructor_standings"]
+DEPENDS_ON["constructor_championship_chart"] = ["fct_constructor_standings"]
+DEPENDS_ON["teammate_career_duel"] = ["fct_race_results"]
+DEPENDS_ON["season_points_rescored"] = ["fct_race_results", "fct_driver_standings"]
 DEPENDS_ON["grid_slot_outcomes"] = ["stg_results"]
 DEPENDS_ON["race_winning_margin"] = ["stg_results"]
 DEPENDS_ON["check_accepted_values"] = ["stg_results"]
