@@ -29,8 +29,9 @@ def base32_digest(payload: bytes) -> str:
 def train_dictionary(pages: DataFrame, most: int = 500, size: int = 32 << 10) -> bytes:
     """A compression dictionary from at most ``most`` pages, picked by hash; empty if too few."""
     rows = (
-        pages.where(F.length("html") > 0).select("html", F.xxhash64("html").alias("h"))
-        .orderBy("h").limit(most).select(F.substring("html", 1, 20_000)).collect()
+        pages.where(F.length("html") > 0)
+        .select(F.substring("html", 1, 20_000).alias("html"), F.xxhash64("html").alias("h"))
+        .orderBy("h", "html").limit(most).select("html").collect()
     )
     try:
         return zstandard.train_dictionary(size, [r[0].encode() for r in rows]).as_bytes()
