@@ -22,7 +22,7 @@ from paddock.llm.texts import slices, text_bytes
 
 _GRAM = 16
 _SORTED_BYTES = 1 << 18
-_REMEMBERED = 1_000_000
+_REMEMBERED = 100_000
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -95,6 +95,16 @@ def first_owners(pieces: list[bytes], owners: list[int], length: int) -> list[li
     return out
 
 
+def _piece_rows(**columns: Sequence) -> pa.RecordBatch:
+    """Rows of places or pieces; columns that aren't given are null."""
+    names = ("mark", "row", "id", "start", "anchor", "least", "most", "piece")
+    types = [pa.binary() if name == "piece" else pa.int64() for name in names]
+    size = len(columns["mark"])
+    return pa.RecordBatch.from_arrays([
+        pa.array(columns[n], t) if n in columns else pa.nulls(size, t) for n, t in zip(names, types)
+    ], list(names))
+
+
 def _shared_prefix(one: bytes, other: bytes) -> int:
     n = min(len(one), len(other))
     differ = int.from_bytes(one[:n]) ^ int.from_bytes(other[:n])
@@ -187,7 +197,18 @@ def without_repeats(documents: DataFrame, length: int = 50, keep: Sequence[str]
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        """A row per place with its piece's mark, and a row per different piece with its ids."""
+        known: dict[int, list] = {}
+
+        def pieces() -> pa.RecordBatch:
+            anchor, least, most, piece = zip(*known.values())
+            out = _piece_rows(
+                mark=np.array(list(known), np.uint64).view(np.int64), anchor=np.array(anchor, np.int64),
+                least=least, most=most, piece=piece,
+            )
+            known.clear()
+            return out
+
         for batch in batches:
             done = 0
             for part in slices(batch.column(2)):
@@ -197,33 +218,45 @@ def without_repeats(documents: DataFrame, length: int = 50, keep: Sequence[str]
                 done += len(part)
                 first, last, anchor, owner = anchored_runs(data, ends, length, counts.value)
                 short, edges = anchor >> np.uint64(64 - BITS), np.searchsorted(owner, np.arange(len(part) + 1))
-                known = np.concatenate([
+                shared = np.concatenate([
                     np.isin(short[a:b], found) for found, a, b in zip(own, edges[:-1], edges[1:])
                 ])
-                first, last, anchor, owner = first[known], last[known], anchor[known], owner[known]
-                whole, pieces, marks = data.tobytes(), [], []
-                if len(seen) > _REMEMBERED:
-                    seen.clear()
-                for a, b in zip(first.tolist(), (last + length).tolist()):
+                first, last, anchor, owner = first[shared], last[shared], anchor[shared], owner[shared]
+                whole, marks = data.tobytes(), []
+                places = zip(first.tolist(), (last + length).tolist(), anchor.view(np.int64).tolist(), ids[owner].tolist())
+                for a, b, near, doc in places:
                     piece = whole[a:b]
                     mark = xxhash.xxh3_64_intdigest(piece)
-                    pieces.append(None if mark in seen else piece)
                     marks.append(mark)
-                    seen.add(mark)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row[owner]), pa.array(ids[owner]), pa.array(first - ends[owner]),
-                    pa.array(anchor.view(np.int64)), pa.array(np.array(marks, np.uint64).view(np.int64)),
-                    pa.array(pieces, pa.binary()),
-                ], ["row", "id", "start", "anchor", "mark", "piece"])
+                    entry = known.get(mark)
+                    if entry is None:
+                        known[mark] = [near, doc, doc, piece]
+                    elif doc < entry[1]:
+                        entry[1] = doc
+                    elif doc > entry[2]:
+                        entry[2] = doc
+                yield _piece_rows(
+                    mark=np.array(marks, np.uint64).view(np.int64), row=row[owner], id=ids[owner],
+                    start=first - ends[owner],
+                )
+                if len(known) > _REMEMBERED:
+                    yield pieces()
+        if known:
+            yield pieces()
 
     found = stored(
         texts.join(recurring, "row").select("row", "id", "text", "recurring").mapInArrow(
-            cut, "row bigint, id bigint, start bigint, anchor bigint, mark bigint, piece binary"
+            cut, "mark bigint, row bigint, id bigint, start bigint, anchor bigint, least bigint, most bigint, piece binary"
         ),
         "recurring-pieces",
     )
-    distinct = found.groupBy("anchor", "mark").agg(
-        F.min("id").alias("least"), F.max("id").alias("most"), F.first("piece", ignorenulls=True).alias("piece")
+    # Tasks have combined their pieces, so a common one is a row per task here. Grouping keeps the
+    # partitions by anchor, which the comparison needs too: pieces are shuffled once.
+    distinct = (
+        found.where("piece is not null").select("anchor", "mark", "least", "most", "piece").repartition("anchor")
+        .groupBy("anchor", "mark").agg(
+            F.min("least").alias("least"), F.max("most").alias("most"), F.first("piece").alias("piece")
+        )
     )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,14 +291,14 @@ def without_repeats(documents: DataFrame, length: int = 50, keep: Sequence[str]
                         if b - length < whole[1]:
                             runs[k].append((b - length + 1, whole[1], whole[2]))
             rows = [
-                (x[0], x[1], [{"first": a, "last": b, "owner": o} for a, b, o in own if o < x[3]])
+                (x[1], [{"first": a, "last": b, "owner": o} for a, b, o in own if o < x[3]])
                 for x, own in zip(waiting, runs)
             ]
-            anchor, mark, spans = zip(*[r for r in rows if r[2]]) if any(r[2] for r in rows) else ((), (), ())
+            mark, spans = zip(*[r for r in rows if r[1]]) if any(r[1] for r in rows) else ((), ())
             return pa.RecordBatch.from_arrays([
-                pa.array(anchor, pa.int64()), pa.array(mark, pa.int64()),
+                pa.array(mark, pa.int64()),
                 pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("owner", pa.int64())]))),
-            ], ["anchor", "mark", "spans"])
+            ], ["mark", "spans"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -277,13 +310,12 @@ def without_repeats(documents: DataFrame, length: int = 50, keep: Sequence[str]
         if waiting:
             yield result()
 
-    owners = distinct.repartition("anchor").sortWithinPartitions("anchor", "mark").mapInArrow(
-        compare,
-        "anchor bigint, mark bigint, spans array<struct<first: bigint, last: bigint, owner: bigint>>",
+    owners = distinct.sortWithinPartitions("anchor", "mark").mapInArrow(
+        compare, "mark bigint, spans array<struct<first: bigint, last: bigint, owner: bigint>>"
     )
     earlier = F.filter("spans", lambda s: s["owner"] < F.col("id"))
     removed = (
-        found.select("row", "id", "start", "anchor", "mark").join(owners, ["anchor", "mark"])
+        found.where("row is not null").select("row", "id", "start", "mark").join(owners, "mark")
         .select("row", F.transform(
             earlier, lambda s: F.struct((F.col("start") + s["first"]).alias("a"), (F.col("start") + s["last"] + length).alias("b"))
         ).alias("spans"))

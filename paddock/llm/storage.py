@@ -30,5 +30,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The copy outlives executors, cuts the lineage and lets later reads prune columns.
     """
     path = new_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
