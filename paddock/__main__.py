@@ -38,6 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--marts", default="marts")
     refresh.add_argument("--parallelism", type=int, default=4)
     refresh.add_argument("--partition-fact-by", nargs="*", default=[])
+    refresh.add_argument("--in-parts", nargs="*", default=[],
+                         help="tables that arrive as a folder of CSV files instead of one")
     refresh.add_argument("--report-out", help="also write the quality report here")
 
     job = sub.add_parser("job", help="run one named job over a folder of raw Parquet tables")
@@ -65,6 +67,7 @@ def main(argv: list[str] | None = None) -> int:
             report = run_full_refresh(
                 spark, args.landing, Namespaces(args.raw, args.marts),
                 parallelism=args.parallelism, partition_fact_by=tuple(args.partition_fact_by),
+                in_parts=tuple(args.in_parts),
             )
         except QualityCheckFailed as error:
             failed, report = error, error.report

@@ -231,7 +231,7 @@ def driver_standings_reconciliation(
 ) -> DataFrame:
     """Delivered driver standings whose points or wins disagree with the season's results so far."""
     standings = _standing_rows(driver_standings, races)
-    per_result = results.distinct().groupBy("resultId", "raceId", "driverId").agg(
+    per_result = results.groupBy("resultId", "raceId", "driverId").agg(
         F.coalesce(F.max("points"), F.lit(0.0)).alias("points"),
         F.max(F.col("positionOrder") == 1).alias("won"),
     )

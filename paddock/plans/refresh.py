@@ -215,9 +215,12 @@ def run_full_refresh(
     parallelism: int = 4,
     stale_after: dt.timedelta = dt.timedelta(minutes=10),
     partition_fact_by: tuple[str, ...] = (),
+    in_parts: tuple[str, ...] = (),
 ) -> DataFrame:
     """Run audit, raw load, staging, marts and checks; return the quality report.
 
+    ``in_parts`` names the tables that arrive as folders of part files instead of one file.
+
     A missing or empty landing file stops the run before anything is loaded. When a check fails
     the marts stay published and :class:`QualityCheckFailed` is raised after the report exists;
     the report travels on the exception as ``report``. ``on_step`` is called with each step's name
@@ -230,11 +233,12 @@ def run_full_refresh(
     lock.acquire()
     try:
         step("audit")
-        missing = [r["file_name"] for r in landing_manifest_audit(spark, landing_root).collect()]
+        audit = landing_manifest_audit(spark, landing_root, in_parts=in_parts)
+        missing = [r["file_name"] for r in audit.collect()]
         if missing:
             raise LandingIncomplete(sorted(missing))
         step("raw")
-        load_raw_layer(spark, landing_root, ns.raw, parallelism=parallelism)
+        load_raw_layer(spark, landing_root, ns.raw, parallelism=parallelism, in_parts=in_parts)
         step("staging")
         publish_staging(spark, ns.raw)
         step("marts")

@@ -39,13 +39,15 @@ def expected_files(tables: Iterable[str] = RAW_TABLES) -> list[str]:
 
 
 def landing_manifest_audit(
-    spark: SparkSession, root: str, expected: Sequence[str] | None = None
+    spark: SparkSession, root: str, expected: Sequence[str] | None = None,
+    in_parts: Sequence[str] = (),
 ) -> DataFrame:
     """Expected file names with no non-empty file of exactly that base name under ``root``.
 
     Only file metadata is read (the listing runs as a ``binaryFile`` scan of path and length, whose
     content column is never read). Names match case-sensitively; extra files are ignored and a name
-    present several times counts as present. No rows means the landing area is complete.
+    present several times counts as present. A table named in ``in_parts`` is present if a folder
+    of its name holds a non-empty CSV file. No rows means the landing area is complete.
     """
     names = list(expected) if expected is not None else expected_files()
     wanted = spark.createDataFrame([(n,) for n in names],
@@ -57,10 +59,15 @@ def landing_manifest_audit(
             .load(root)
             .select("path", "length")
         )
+        file = F.substring_index("path", "/", -1)
+        folder = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+        part = folder.isin(list(in_parts)) & file.endswith(".csv")
         present = listing.where(F.col("length") > 0).select(
-            F.substring_index("path", "/", -1).alias("file_name")
+            F.when(part, F.concat(folder, F.lit(".csv"))).otherwise(file).alias("file_name")
         ).distinct()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return wanted
     return wanted.join(present, "file_name", "left_anti")
 
@@ -103,8 +110,14 @@ def load_raw_table(
     spark: SparkSession, root: str, table: str, database: str, multiline: bool = True,
     layout: str = SINGLE_FILE,
 ) -> str:
-    """Load one table's landing files into its raw table, replacing the old rows only on success."""
+    """Load one table's landing files into its raw table, replacing the old rows only on success.
+
+    A single-file table whose file lies in several folders fails: loading all copies would repeat
+    its rows.
+    """
     scan = read_landing_csv(spark, root, table, multiline, layout)
+    if layout == SINGLE_FILE and len(files := scan.inputFiles()) > 1:
+        raise ValueError(f"{table}.csv is there more than once: {', '.join(sorted(files))}")
     return replace_table(spark, scan, database, table)
 
 
@@ -138,9 +151,12 @@ def load_raw_layer(
     parallelism: int = 4,
     multiline: bool = True,
     layout: str = SINGLE_FILE,
+    in_parts: Sequence[str] = (),
 ) -> dict[str, str]:
     """Load the given landing files into raw tables, several tables at once.
 
+    Tables named in ``in_parts`` arrive as folders of part files, which load in parallel.
+
     Each table is replaced on its own: a table whose file fails keeps its previous rows. Loads run
     as concurrent Spark jobs from a small thread pool; the first failure is raised after all loads
     have finished. Returns the new version of every table.
@@ -148,7 +164,8 @@ def load_raw_layer(
     _check_names(tables)
     ensure_database(spark, database)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {t: pool.submit(load_raw_table, spark, root, t, database, multiline, layout)
+        futures = {t: pool.submit(load_raw_table, spark, root, t, database, multiline,
+                                  PART_FILES if t in in_parts else layout)
                    for t in tables}
     errors = {t: f.exception() for t, f in futures.items() if f.exception() is not None}
     if errors:

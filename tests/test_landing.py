@@ -11,6 +11,7 @@ from paddock.sources.landing import (
     PART_FILES,
     UnknownTables,
     landing_manifest_audit,
+    load_raw_layer,
     load_raw_table,
     read_landing_csv,
     reload_selected_tables,
@@ -69,6 +70,29 @@ def test_part_file_layout(spark, tmp_path):
     assert read_landing_csv(spark, root, "statuses", layout=PART_FILES).count() == 2
 
 
+def test_tables_in_parts_pass_the_audit_and_load_in_parallel(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    for n in range(3):
+        _write(f"{root}/statuses/part-{n}.csv", HEADER + f"{n},Finished\n")
+    _write(f"{root}/circuits/part-0.csv", "")
+    expected = ["statuses.csv", "circuits.csv"]
+    missing = landing_manifest_audit(spark, root, expected, in_parts=["statuses", "circuits"])
+    assert [r[0] for r in missing.collect()] == ["circuits.csv"]
+    assert landing_manifest_audit(spark, root, expected).count() == 2
+    ensure_database(spark, "parts_tests", str(tmp_path / "db"))
+    load_raw_layer(spark, root, "parts_tests", ["statuses"], in_parts=["statuses"])
+    assert sorted(r[0] for r in spark.table("parts_tests.statuses").collect()) == [0, 1, 2]
+    assert len(spark.table("parts_tests.statuses").inputFiles()) > 1
+
+
+def test_a_file_in_two_folders_is_not_loaded_twice(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    for folder in ("one", "two"):
+        _write(f"{root}/{folder}/statuses.csv", HEADER + "1,Finished\n")
+    with pytest.raises(ValueError, match="more than once"):
+        load_raw_table(spark, root, "statuses", "landing_tests")
+
+
 def test_unknown_table_names_are_rejected(spark, tmp_path):
     with pytest.raises(UnknownTables):
         reload_selected_tables(spark, str(tmp_path), "landing_tests", ["results", "nope"])
