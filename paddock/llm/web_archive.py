@@ -27,14 +27,19 @@ def base32_digest(payload: bytes) -> str:
 
 
 def train_dictionary(pages: DataFrame, most: int = 500, size: int = 32 << 10) -> bytes:
-    """A compression dictionary from at most ``most`` pages, picked by hash; empty if too few."""
-    rows = (
-        pages.where(F.length("html") > 0)
-        .select(F.substring("html", 1, 20_000).alias("html"), F.xxhash64("html").alias("h"))
-        .orderBy("h", "html").limit(most).select("html").collect()
+    """A compression dictionary from at most ``most`` pages, picked by hash; empty if too few.
+
+    Each of ``most`` ranges of hashes gives its least one, so the driver gets one start of a page
+    for each, however many partitions there are.
+    """
+    starts = pages.where(F.length("html") > 0).select(
+        F.substring("html", 1, 20_000).alias("html"), F.xxhash64("html").alias("hash")
     )
+    least = starts.groupBy(F.pmod("hash", F.lit(most))).agg(F.min("hash").alias("hash"))
+    picked = starts.where(F.col("hash").isin([r["hash"] for r in least.collect()]))
+    rows = picked.groupBy("hash").agg(F.min("html").alias("html")).collect()
     try:
-        return zstandard.train_dictionary(size, [r[0].encode() for r in rows]).as_bytes()
+        return zstandard.train_dictionary(size, [r["html"].encode() for r in sorted(rows)]).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
