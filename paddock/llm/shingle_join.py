@@ -150,12 +150,16 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5, piv
         ).select("id", "n", "rank", (F.col("n") - F.col("lone") - F.col("at")).cast("long").alias("left"), "column"),
         "rarest-shingles",
     )
-    # Columns with the same entries say the same; one of them is enough.
+    # Columns with the same entries say the same; one of them is enough. It has to be the first in the
+    # order of ``rarest``, which has the most left in every document: only there ``left`` bounds overlaps.
     mark = F.xxhash64("id")
     entries = columns.join(
         columns.groupBy("column")
-        .agg(F.count("*").alias("size"), F.bit_xor(mark).alias("one"), F.sum(mark % (1 << 40)).alias("two"))
-        .where("size > 1").groupBy("size", "one", "two").agg(F.min("column").alias("column")).select("column"),
+        .agg(
+            F.count("*").alias("size"), F.bit_xor(mark).alias("one"), F.sum(mark % (1 << 40)).alias("two"),
+            F.sum("left").alias("left"),
+        )
+        .where("size > 1").groupBy("size", "one", "two").agg(F.max_by("column", "left").alias("column")).select("column"),
         "column",
     )
 

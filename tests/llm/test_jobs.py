@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm import jobs
+from paddock.llm import jobs, shingle_join
 from paddock.llm.main_text import extract_main_text
 from paddock.llm.mixing import mix_sources
 from paddock.llm.neighbours import nearest_vectors
 from paddock.llm.packing import pack_documents
+from paddock.llm.recurring import Frequencies
 from paddock.llm.repeated_passages import without_repeats
 from paddock.llm.shingle_join import near_duplicates
 from paddock.llm.token_lengths import at_limits, length_histogram, length_quantiles
@@ -59,6 +60,27 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     assert got == {k: (len(s), component[k]) for k, s in enumerate(sets)}
 
 
+def test_links_last_when_frequencies_are_rough(spark, monkeypatch):
+    """Counters that many shingles share rank the columns of the same documents in any order."""
+    count = shingle_join.feature_frequencies
+
+    def rough(*args):
+        counters = count(*args).counters
+        return Frequencies(counters + np.random.default_rng(10).integers(0, 1000, len(counters)))
+
+    monkeypatch.setattr(shingle_join, "feature_frequencies", rough)
+    source = np.random.default_rng(11)
+    words = lambda n: " ".join(map(str, source.integers(0, 1 << 40, n)))
+    rows = []
+    for k in range(0, 48, 4):
+        common, other = words(104), words(80)
+        texts = [f"{common} {words(10)}", f"{common} {words(10)}", f"{common} {other}", f"{other} {words(60)}"]
+        rows += [(k + i, text) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(table).collect()}
+    assert got == {k: k - (k % 4 == 1) for k in range(48)}
+
+
 def test_repeated_passages_equal_all_windows(documents, texts):
     seen, expected = set(), {}
     for k, text in enumerate(texts):
