@@ -105,8 +105,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5, piv
        A pair's first common column bounds its overlap by the shingles from there on.
 
     So a large group of copies costs an entry per copy, not per pair, and no link is lost. Null and
-    empty texts have no shingles and stay alone. Rows that repeat a ``doc_id`` link like others and
-    give a row each; rows with a null one stay alone, with a null component.
+    empty texts have no shingles and stay alone. Rows that repeat a ``doc_id`` link like others, are
+    in one component and give a row each; rows with a null one stay alone, with a null component.
     """
     def extract(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return word_shingles(texts, words)
@@ -123,12 +123,12 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5, piv
     whole = F.length("recurring") == 8 * F.col("n_features")
     alike = found.where("recurring is not null and doc_id is not null").select(
         "doc_id", "n_features", "recurring",
-        F.when(whole, F.md5("recurring")).otherwise(F.concat(F.lit("doc "), F.col("doc_id").cast("string"))).alias("set"),
+        F.when(whole, F.md5("recurring")).otherwise(F.concat_ws(" ", "doc_id", "n_features", F.md5("recurring"))).alias("set"),
     )
     sets = stored(
         alike.groupBy("set").agg(
-            F.min("doc_id").alias("id"), F.first("n_features").alias("n"), F.first("recurring").alias("features")
-        ),
+            F.first("n_features").alias("n"), F.first("recurring").alias("features")
+        ).withColumn("id", F.monotonically_increasing_id()),
         "shingle-sets",
     )
 
@@ -208,12 +208,16 @@ def near_duplicates(documents: DataFrame, percent: int = 75, words: int = 5, piv
         product(u.join(v, close).select(F.col("u.id").alias("a"), F.col("v.id").alias("b")).distinct()), "other-overlaps"
     )
     more = others.where(linked(F.col("overlap"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
-    final = connected_components(links.union(more)).withColumnRenamed("id", "set_id")
-    members = (
-        alike.select("doc_id", "set").distinct().join(sets.select("set", F.col("id").alias("set_id")), "set")
-        .join(final, "set_id", "left")
-        .groupBy("doc_id").agg(F.min(F.coalesce("component", "set_id")).alias("component"))
+    members = stored(
+        alike.select("doc_id", "set").distinct().join(sets.select("set", "id"), "set").select("doc_id", "id"), "set-members"
+    )
+    several = members.groupBy("doc_id").agg(F.min("id").alias("a"), F.count("*").alias("sets")).where("sets > 1")
+    same = members.join(several, "doc_id").select("a", F.col("id").alias("b"))
+    placed = members.join(connected_components(links.union(more).union(same)), "id", "left").select(
+        "doc_id", F.coalesce("component", "id").alias("group")
     )
+    least = placed.groupBy("group").agg(F.min("doc_id").alias("component"))
+    members = placed.join(least, "group").select("doc_id", "component").distinct()
     return found.select("doc_id", F.col("n_features").alias("n_shingles")).join(members, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -81,6 +81,16 @@ def test_links_last_when_frequencies_are_rough(spark, monkeypatch):
     assert got == {k: k - (k % 4 == 1) for k in range(48)}
 
 
+def test_every_text_of_a_repeated_id_links(spark):
+    source = np.random.default_rng(12)
+    words = lambda n: " ".join(map(str, source.integers(0, 1 << 40, n)))
+    one, other = words(100), words(100)
+    rows = [(5, f"{one} {words(5)}"), (5, f"{other} {words(5)}"), (7, f"{one} {words(5)}"), (9, f"{other} {words(5)}"), (4, words(50))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted((r["doc_id"], r["component_id"]) for r in near_duplicates(table).collect())
+    assert got == [(4, 4), (5, 5), (5, 5), (7, 5), (9, 5)]
+
+
 def test_repeated_passages_equal_all_windows(documents, texts):
     seen, expected = set(), {}
     for k, text in enumerate(texts):
