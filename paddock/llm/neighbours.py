@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,6 +63,12 @@ class ListGraph:
             known[at[:, None], new] = True
             found, far = np.hstack([found, new]), np.hstack([far, gap])
 
+    def ranked(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All lists for each row, nearest first, and squared distances."""
+        far = np.maximum(2 - 2 * x @ self.centroids.T, 0)
+        order = np.argsort(far, axis=1, kind="stable")
+        return order, np.take_along_axis(far, order, 1)
+
 
 def fit_lists(sample: np.ndarray, lists: int, rounds: int = 12, degree: int = 12, seed: int = 0) -> ListGraph:
     """Balanced k-means over unit vectors, then a graph of near centroids.
@@ -92,6 +98,23 @@ def fit_lists(sample: np.ndarray, lists: int, rounds: int = 12, degree: int = 12
     return ListGraph(centres, np.hstack([near, far]), entries)
 
 
+def lists_to_read(
+    places: np.ndarray, ratios: np.ndarray, recall: float, probes: int, reach: float
+) -> tuple[int, float]:
+    """``probes`` and ``reach``, raised as far as ``recall`` of the true neighbours need it.
+
+    ``places`` has the turn (from 0) at which a query comes to the first list with each neighbour,
+    ``ratios`` that list's squared distance over the least. The eight nearest lists are always read.
+    """
+    if not len(places):
+        return probes, reach
+    near = (ratios <= reach) | (places < 8)
+    if near.mean() < recall:
+        near, reach = np.ones(len(places), bool), float("inf")
+    turns = np.sort(np.where(near, places, np.iinfo(np.int64).max))
+    return max(probes, int(turns[int(np.ceil(recall * len(turns))) - 1]) + 1), reach
+
+
 def nearest_vectors(
     vectors: DataFrame,
     is_query: Column,
@@ -103,6 +126,8 @@ def nearest_vectors(
     near_border: float = 1.2,
     probes: int = 80,
     reach: float = 2.5,
+    recall: float = 0.95,
+    trials: int = 256,
 ) -> DataFrame:
     """The ``k`` vectors of largest cosine found for each query, from all vectors but itself.
 
@@ -110,7 +135,8 @@ def nearest_vectors(
     the list of its nearest centroid, and to up to ``copies`` lists in all if it lies near their
     border (squared distance at most ``near_border`` times the least). A query reads its eight
     nearest lists and those within ``reach`` times the squared distance of the first, up to
-    ``probes``. Centroids are fitted on at most ``sample_size`` vectors, one per ``list_size``
+    ``probes``. Both are raised until ``trials`` of the queries, compared with all vectors, find
+    ``recall`` of their true neighbours, so more lists are read where there are more. Centroids are fitted on at most ``sample_size`` vectors, one per ``list_size``
     vectors up to ``most_lists``; they alone are held in memory by every task. Cosines are computed in double precision.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id.
@@ -140,21 +166,42 @@ def nearest_vectors(
     points = _unit(_matrix(sample["embedding"].combine_chunks()))
     graph = spark.sparkContext.broadcast(fit_lists(points, max(1, min(most_lists, n // list_size))))
 
-    def assign(df: DataFrame, least: int, most: int, ratio: float) -> DataFrame:
+    def homes(x: np.ndarray) -> list[np.ndarray]:
+        found, far = graph.value.nearest(x, max(copies, 8))
+        keep = far <= near_border * far[:, :1] + 1e-12
+        keep[:, 0] = True
+        return [row[ok][:copies] for row, ok in zip(found, keep)]
+
+    trial = asked.orderBy(F.xxhash64("embedding"), "embedding").limit(trials).toArrow()["embedding"].combine_chunks()
+    places, ratios = [], []
+    if len(trial):
+        tried = _unit(_matrix(trial))
+        order, far = graph.value.ranked(tried)
+        turn = np.argsort(order, axis=1)
+        true = _true_neighbours(distinct, tried, k)
+        for (query, _), own in zip(true, homes(_unit(np.array([v for _, v in true], float))) if true else []):
+            places.append(turn[query, own].min())
+            ratios.append(far[query, places[-1]] / max(far[query, 0], 1e-12))
+    most, within = lists_to_read(np.array(places, np.int64), np.array(ratios), recall, probes, reach)
+
+    def probed(x: np.ndarray) -> list[np.ndarray]:
+        order, far = graph.value.ranked(x)
+        keep = far <= within * far[:, :1] + 1e-12 if np.isfinite(within) else np.ones(far.shape, bool)
+        keep[:, :8] = True
+        return [row[ok][:most] for row, ok in zip(order, keep)]
+
+    def assign(df: DataFrame, choose: Callable[[np.ndarray], list[np.ndarray]], rows: int) -> DataFrame:
         @F.arrow_udf("array<int>")
         def lists(embedding: pa.Array) -> pa.Array:
             out = []
-            for start in range(0, len(embedding), 2048):
-                found, far = graph.value.nearest(_unit(_matrix(embedding.slice(start, 2048))), max(most, 8))
-                keep = far <= ratio * far[:, :1] + 1e-12
-                keep[:, :least] = True
-                out += [row[ok][:most] for row, ok in zip(found, keep)]
+            for start in range(0, len(embedding), rows):
+                out += choose(_unit(_matrix(embedding.slice(start, rows))))
             return pa.array(out, pa.list_(pa.int32()))
 
         return df.withColumn("list", F.explode(lists("embedding")))
 
-    postings = stored(assign(distinct, 1, copies, near_border), "posting-lists")
-    questions = stored(assign(asked, 8, probes, reach), "probed-lists")
+    postings = stored(assign(distinct, homes, 2048), "posting-lists")
+    questions = stored(assign(asked, probed, 256), "probed-lists")
     parts = [
         -(-(df.groupBy("list").count().agg(F.max("count")).first()[0] or 1) // _PART) for df in (postings, questions)
     ]
@@ -205,5 +252,37 @@ def nearest_vectors(
     )
 
 
+def _true_neighbours(vectors: DataFrame, queries: np.ndarray, k: int) -> list[tuple[int, list[float]]]:
+    """The ``k`` vectors nearest to each of a few unit vectors but itself, from a pass over all."""
+    shared = vectors.sparkSession.sparkContext.broadcast(queries)
+
+    def best(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, found = np.empty((len(shared.value), 0)), np.empty((len(shared.value), 0, shared.value.shape[1]))
+        for batch in batches:
+            for start in range(0, batch.num_rows, 8192):
+                points = _unit(_matrix(batch.column(0).slice(start, 8192)))
+                score = shared.value @ points.T
+                top = np.argsort(-score, axis=1)[:, : k + 1]
+                scores = np.hstack([scores, np.take_along_axis(score, top, 1)])
+                found = np.concatenate([found, points[top]], axis=1)
+                top = np.argsort(-scores, axis=1)[:, : k + 1]
+                scores, found = np.take_along_axis(scores, top, 1), np.take_along_axis(found, top[:, :, None], 1)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.repeat(np.arange(len(scores)), scores.shape[1])), pa.array(scores.ravel()),
+                pa.array(list(found.reshape(-1, found.shape[2])), pa.list_(pa.float64())),
+            ],
+            ["query", "score", "embedding"],
+        )
+
+    by_score = Window.partitionBy("query").orderBy(F.desc("score"), "embedding")
+    rows = (
+        vectors.select("embedding").mapInArrow(best, "query bigint, score double, embedding array<double>")
+        .withColumn("turn", F.row_number().over(by_score)).where(F.col("turn").between(2, k + 1))
+        .select("query", "embedding").collect()
+    )
+    return [(r["query"], r["embedding"]) for r in rows]
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)

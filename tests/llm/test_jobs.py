@@ -204,6 +204,15 @@ def test_nearest_vectors_find_most_true_neighbours(spark):
     assert hits >= 0.9 * 150
 
 
+def test_more_lists_are_read_where_neighbours_need_them(spark):
+    points = np.random.default_rng(14).normal(size=(3000, 32))
+    table = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    got = nearest_vectors(table, F.col("vec_id") % 30 == 0, list_size=16, probes=8).collect()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    true = {(q, int(v)) for q in range(0, 3000, 30) for v in np.argsort(-unit @ unit[q])[1:6]}
+    assert len(true & {(r["query_id"], r["vec_id"]) for r in got}) >= 0.9 * len(true)
+
+
 def test_edited_documents_follow_id_order(spark, tmp_path):
     texts = {5: "abcdefgh", 2: "0123456789", 9: None, 7: "x"}
     spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
