@@ -25,8 +25,9 @@ _SPACES = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Entropy level and hash of each byte window, and the text that it is from.
 
-    Windows start where a word starts, so text inserted or deleted elsewhere leaves them alone. A
-    window at the end of a text is padded with zeros; a text without words has one empty window.
+    Windows start where a word starts, so text inserted or deleted elsewhere leaves them alone. In
+    words longer than a window, such as text written without spaces, more start at places that the
+    bytes around them choose, so that every byte is in a window. A window at the end of a text is padded with zeros; a text without words has one empty window.
     """
     data, ends = text_bytes(texts)
     padded = np.concatenate([data, np.zeros(WINDOW, np.uint8)])
@@ -35,21 +36,18 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begins[1:] &= space[:-1]
     opening = ends[:-1][np.diff(ends) > 0]
     begins[opening] = ~space[opening]
+    finishes = ~space
+    finishes[:-1] &= space[1:]
+    closing = ends[1:][np.diff(ends) > 0] - 1
+    finishes[closing] = ~space[closing]
+    begins[_inner_starts(padded, ends, np.flatnonzero(begins), np.flatnonzero(finishes) + 1)] = True
     start = np.flatnonzero(begins)
     owner = np.searchsorted(ends, start, side="right") - 1
     wordless = np.setdiff1d(np.arange(len(texts)), owner)
     at = np.argsort(np.concatenate([owner, wordless]), kind="stable")
     start = np.concatenate([start, ends[wordless]])[at]
     owner = np.concatenate([owner, wordless])[at]
-    window = padded[start[:, None] + np.arange(WINDOW)]
-    room = ends[owner + 1] - start
-    short = np.flatnonzero(room < WINDOW)
-    window[short] *= np.arange(WINDOW) < room[short, None]
-    part = np.ascontiguousarray(window).view(np.uint64)
-    mixed = np.full(len(part), 0x9E3779B97F4A7C15, np.uint64)
-    for k in range(part.shape[1]):
-        mixed = (mixed ^ part[:, k]) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed ^= mixed >> np.uint64(29)
+    window, mixed = _read(padded, start, ends[owner + 1] - start)
     column = np.ascontiguousarray(window.T)
     level = np.zeros(len(window), np.uint8)
     for lag in range(1, WINDOW):
@@ -58,6 +56,47 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return level, mixed, owner
 
 
+def _read(padded: np.ndarray, start: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows at ``start``, with zeros beyond ``room`` bytes, and their hashes."""
+    window = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[start]
+    short = np.flatnonzero(room < WINDOW)
+    window[short] *= np.arange(WINDOW) < room[short, None]
+    part = window.view(np.uint64)
+    mixed = np.full(len(part), 0x9E3779B97F4A7C15, np.uint64)
+    for k in range(part.shape[1]):
+        mixed = (mixed ^ part[:, k]) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed ^= mixed >> np.uint64(29)
+    return window, mixed
+
+
+def _inner_starts(padded: np.ndarray, ends: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Where windows start inside words longer than a window.
+
+    Of every ``WINDOW`` places in a row the one with the least hash is taken, so two neighbours
+    are never farther apart than a window. Where text repeats itself, a place a window is enough.
+    """
+    long = stop - first > WINDOW
+    size = (stop - first)[long] - 1
+    if not len(size):
+        return np.empty(0, np.int64)
+    at = np.repeat(first[long] + 1 - (np.cumsum(size) - size), size) + np.arange(size.sum())
+    mixed = _read(padded, at, ends[np.searchsorted(ends, at, side="right")] - at)[1]
+    n = len(at) - WINDOW + 1
+    least, pick = mixed[:n].copy(), np.arange(n)
+    for k in range(1, WINDOW):
+        lower = mixed[k : k + n] < least
+        pick[lower] = np.flatnonzero(lower) + k
+        np.minimum(least, mixed[k : k + n], out=least)
+    pick = np.unique(pick[at[WINDOW - 1 :] - at[:n] == WINDOW - 1])
+    place, mixed = at[pick], mixed[pick]
+    again = np.zeros(len(pick), bool)
+    again[1:] = (np.diff(place) < WINDOW) & (mixed[1:] == mixed[:-1])
+    origin = np.maximum.accumulate(np.where(again, 0, np.arange(len(pick))))
+    step = (place - place[origin]) // WINDOW
+    again[1:] &= step[1:] == step[:-1]
+    return place[~again]
+
+
 def entropy_counts(documents: DataFrame) -> np.ndarray:
     """How many byte windows of all documents have each entropy level (collision entropy)."""
 

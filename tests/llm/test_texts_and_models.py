@@ -114,6 +114,20 @@ def test_fingerprints_follow_shared_text():
     assert len(base64.b64decode(marks[0].split(":")[1])) > fingerprints.FILTER_BITS // 8
 
 
+def test_fingerprints_read_all_of_a_text_without_spaces():
+    source = random.Random(13)
+    text = lambda n: "".join(chr(source.randrange(0x3041, 0x3097)) for _ in range(n))
+    start, one, other = text(5), text(945), text(945)
+    texts = pa.array([start + one, start + other, start + one[:700] + other[:245], "x" * 5000, "word " + "y" * 17])
+    level, _, owner = fingerprints._windows(texts)
+    marks = fingerprints.fingerprints(texts, np.bincount(level, minlength=fingerprints.LEVELS))
+    assert fingerprints.likeness(marks[0], marks[1]) < 0.1
+    assert 0.5 < fingerprints.likeness(marks[0], marks[2]) < 1
+    assert (owner == 3).sum() < 2 * 5000 / fingerprints.WINDOW and (owner == 4).sum() == 3
+    alone = [fingerprints.fingerprints(texts.slice(k, 1), np.bincount(level, minlength=fingerprints.LEVELS))[0] for k in range(5)]
+    assert alone == marks
+
+
 def test_page_lines_and_shared_lines():
     # A page invented for the test.
     page = (
