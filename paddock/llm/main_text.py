@@ -7,6 +7,7 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -40,6 +41,9 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
 
+#: How many pages on each side are looked at for one with other text.
+_AROUND = 16
+
 #: What the markup says of a line: nothing, part of the article, or not part of it.
 UNKNOWN, INSIDE, OUTSIDE = 0, 1, 2
 
@@ -144,6 +148,19 @@ def shared_lines(own: Sequence[str], other: Sequence[str]) -> set[int]:
     return found
 
 
+def differs(lines: list[tuple[str, int]], other: list[tuple[str, int]]) -> bool:
+    """Whether a page has text of its own against another, and not just a new date or advert.
+
+    Long lines decide, because menus have short ones: the other must lack a tenth of what they have
+    beyond 40 characters. Pages without long lines differ in any line.
+    """
+    shared = shared_lines([x[0] for x in lines], [x[0] for x in other])
+    weights = [max(0, len(line) - 40) for line, _ in lines]
+    if not any(weights):
+        return len(shared) < len(lines)
+    return 10 * sum(weights[k] for k in shared) <= 9 * sum(weights)
+
+
 def main_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]] | None) -> str:
     """The lines of a page that are its own, joined by spaces.
 
@@ -162,9 +179,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (code points) of every page.
 
     Pages of a host are sorted by URL path; of the pages before and after, the one with the longer
-    common path is the neighbour. Null or empty html gives an empty text. Null URLs form a host of
-    their own; repeated rows are each other's neighbours. At the border of two blocks a page may
-    see only one of the two. A host may have any share of the pages.
+    common path is the neighbour. Copies would delete each other, so they are passed over for the
+    nearest page with other text; equal pages in a row count as one of the ``_AROUND`` looked at on
+    each side. A page that finds none keeps all its lines. Null or empty html gives an empty text.
+    Null URLs form a host of their own. At the border of two blocks a page may see only one side. A
+    host may have any share of the pages.
     """
     address = F.coalesce(F.regexp_replace("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://", ""), F.lit(""))
     key = F.concat_ws(
@@ -182,13 +201,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                     yield page_id.as_py(), url.as_py(), page_lines(page.as_py() or ""), (block.as_py(), host), path, ahead.as_py()
 
         def texts() -> Iterator[tuple]:
-            before, row = None, None
-            for after in _with_end(read()):
-                if row and not row[5]:
-                    near = [x for x in (before, after) if x and x[3] == row[3]]
-                    best = max(near, key=lambda x: len(commonprefix([x[4], row[4]])), default=None)
-                    yield row[0], row[1], main_text(row[2], best and best[2])
-                before, row = row, after
+            for _, rows in groupby(read(), key=lambda row: row[3]):
+                for page, text in _host_texts(rows):
+                    yield from ((row[0], row[1], text) for row in page if not row[2])
 
         chunk: list[tuple] = []
         for row in texts():
@@ -201,9 +216,35 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return rows.mapInArrow(extract, "page_id bigint, url string, text string, n_chars bigint")
 
 
-def _with_end(rows: Iterable) -> Iterator:
-    yield from rows
-    yield None
+def _host_texts(rows: Iterable[tuple]) -> Iterator[tuple[list[tuple], str]]:
+    """The pages of one host in order, equal ones in a row together, with their main text."""
+    pages: list[tuple] = []
+    at = 0
+
+    def text() -> str:
+        lines, path, _ = pages[at]
+        if any(kind == INSIDE for _, kind in lines):
+            return main_text(lines, None)
+        for step in range(1, _AROUND + 1):
+            near = [pages[k] for k in (at - step, at + step) if 0 <= k < len(pages)]
+            for other in sorted(near, key=lambda x: -len(commonprefix([x[1], path]))):
+                if differs(lines, other[0]):
+                    return main_text(lines, other[0])
+        return main_text(lines, None)
+
+    for page_id, url, lines, _, path, ahead in rows:
+        if not pages or pages[-1][0] != lines:
+            pages.append((lines, path, []))
+            if len(pages) > at + _AROUND + 1:
+                yield pages[at][2], text()
+                at += 1
+            if at > _AROUND:
+                del pages[0]
+                at -= 1
+        pages[-1][2].append((page_id, url, ahead))
+    while at < len(pages):
+        yield pages[at][2], text()
+        at += 1
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -213,6 +213,22 @@ def test_more_lists_are_read_where_neighbours_need_them(spark):
     assert len(true & {(r["query_id"], r["vec_id"]) for r in got}) >= 0.9 * len(true)
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Pages invented for the test.
+    page = lambda *lines: "".join(f"<div>{x}</div>" for x in ("Home", *lines, "Imprint"))
+    story = "The river rose in the night and by morning the old bridge was gone."
+    other = "A baker from the next village has won the prize for the best bread."
+    pages = [
+        (1, "http://a.example/n/1", page(story)), (1, "http://a.example/n/1", page(story)),
+        (2, "http://a.example/n/1/print", page("5 May", story)), (3, "http://a.example/n/2", page(other)),
+        (4, "http://b.example/1", page(story)), (5, "http://b.example/2", page(story)),
+    ]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    got = sorted((r["page_id"], r["text"]) for r in extract_main_text(table).collect())
+    whole = f"Home {story} Imprint"
+    assert got == [(1, story), (1, story), (2, f"5 May {story}"), (3, other), (4, whole), (5, whole)]
+
+
 def test_edited_documents_follow_id_order(spark, tmp_path):
     texts = {5: "abcdefgh", 2: "0123456789", 9: None, 7: "x"}
     spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
