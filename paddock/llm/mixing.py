@@ -125,17 +125,17 @@ def mixed_documents(
     """The mix itself: each document as often as the mix takes it, with its own columns.
 
     Documents without words take no room and stay out. Rows that are equal in id and text are
-    looked up as one document.
+    looked up as one document; a null id equals a null id.
     """
     text_key = F.xxhash64("text")
     plan = (
         mix_sources(documents, word_count(F.col("text")), weights, most_repeats, seed, text_key)
-        .where("taken > 0 and doc_id is not null")
+        .where("taken > 0")
         .groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
         .agg(F.max("copies").alias("__copies"))
     )
     matched = documents.join(
-        plan, (documents["doc_id"] == plan["__id"]) & (F.xxhash64(documents["text"]) == plan["__key"])
+        plan, documents["doc_id"].eqNullSafe(plan["__id"]) & (F.xxhash64(documents["text"]) == plan["__key"])
     )
     return matched.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(
         *[documents[c] for c in documents.columns]

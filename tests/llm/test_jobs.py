@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import jobs, shingle_join
 from paddock.llm.main_text import extract_main_text
-from paddock.llm.mixing import mix_sources
+from paddock.llm.mixing import mix_sources, mixed_documents
 from paddock.llm.neighbours import nearest_vectors
 from paddock.llm.packing import pack_documents
 from paddock.llm.recurring import Frequencies
@@ -141,6 +141,14 @@ def test_mix_meets_its_targets(documents):
     assert dict(zip(rows["doc_id"], rows["taken"])) == dict(zip(again["doc_id"], again["taken"]))
 
 
+def test_documents_without_id_stay_in_the_mix(spark):
+    rows = [(None, "one two three", "a"), (None, "four five six", "a"), (1, "seven eight nine", "a")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mix = mixed_documents(table, (1,))
+    assert Counter(tuple(r) for r in mix.collect()) == Counter(rows)
+    assert Counter(r["doc_id"] for r in jobs.pack_texts(mix).collect()) == Counter([None, None, 1])
+
+
 def test_packing_places_every_token_once(spark):
     lengths = {k: n for k, n in enumerate([0, 1, 5, 16, 17, 40, 7, 7, 7])}
     table = spark.createDataFrame([*lengths.items(), (99, None)], "doc_id bigint, n_tokens bigint")
