@@ -18,6 +18,7 @@ from paddock.llm.packing import pack_documents
 from paddock.llm.quality import fit_from_tables, quality_score
 from paddock.llm.repeated_passages import without_repeats
 from paddock.llm.shingle_join import near_duplicates
+from paddock.llm.source_divergence import source_divergence
 from paddock.llm.token_lengths import default_ranks, length_histogram, with_token_counts
 from paddock.llm.web_archive import archive_round_trip
 
@@ -148,3 +149,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return without_repeats(read(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each source's choice of words differs from its language's other sources."""
+    return source_divergence(read(spark, folder, "documents"))
