@@ -20,12 +20,21 @@ from paddock.llm.repeated_passages import without_repeats
 from paddock.llm.shingle_join import near_duplicates
 from paddock.llm.source_divergence import source_divergence
 from paddock.llm.token_lengths import default_ranks, length_histogram, with_token_counts
+from paddock.llm.url_filter import Rule, judge_urls
 from paddock.llm.web_archive import archive_round_trip
 
 #: Sequence lengths that training permits, in tokens.
 SEQUENCE_LENGTHS = (1024, 2048, 4096, 8192)
 #: Weights that sources take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
+#: Which hosts, with the start of their paths, are allowed or blocked.
+URL_RULES = (
+    Rule("com", "/", "allow"),
+    Rule("example.com", "/en/", "block"),
+    Rule("www.example.com", "/en/", "allow"),
+    Rule("net", "/es/", "block"),
+    Rule("net", "/fr/", "block"),
+)
 #: Documents that score less are of low quality.
 LEAST_QUALITY = 0.3
 
@@ -154,3 +163,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How much each source's choice of words differs from its language's other sources."""
     return source_divergence(read(spark, folder, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rules or else by the words in it."""
+    return judge_urls(read(spark, folder, "pages"), URL_RULES, read(spark, folder, "documents"))
