@@ -15,6 +15,7 @@ from paddock.llm.main_text import extract_main_text
 from paddock.llm.mixing import mix_sources, word_count
 from paddock.llm.neighbours import nearest_vectors
 from paddock.llm.packing import pack_documents
+from paddock.llm.phrases import collocations
 from paddock.llm.quality import fit_from_tables, quality_score
 from paddock.llm.repeated_passages import without_repeats
 from paddock.llm.shingle_join import near_duplicates
@@ -168,3 +169,8 @@ def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by rules or else by the words in it."""
     return judge_urls(read(spark, folder, "pages"), URL_RULES, read(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(read(spark, folder, "documents"))

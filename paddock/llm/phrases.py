@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -58,8 +59,9 @@ def _due_phrases(
         tokens = before + tokens
         encoded = pa.array(tokens, pa.binary()).dictionary_encode()
         ids, words = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
-        hashes = pd.util.hash_array(np.array(words.to_pylist(), object), hash_key=seed, categorize=False)[ids]
-        inside = np.array([w != _END for w in words.to_pylist()], bool)[ids]
+        distinct = np.array(words.to_pylist(), object)
+        hashes = pd.util.hash_array(distinct, hash_key=seed, categorize=False)[ids]
+        inside = (distinct != _END)[ids]
         code, whole, mark = ids, inside, hashes
         since = np.zeros(len(ids), np.uint8)
         for length in range(1, most_words + 1):
@@ -85,7 +87,7 @@ def _due_phrases(
             columns = [words.take(pa.array(ids[first + k])) for k in range(length)]
             text = pc.binary_join_element_wise(*columns, b" ") if length > 1 else columns[0]
             yield length, text.view(pa.string()), (mark[first] % _MARKS).astype(np.int32), counts
-        before = tokens[len(tokens) - most_words + 1 :] if most_words > 1 else []
+        before = tokens[max(len(tokens) - most_words + 1, 0) :]
 
 
 def phrase_counts(
@@ -107,7 +109,7 @@ def phrase_counts(
     spark = documents.sparkSession
     rows = stored(
         documents.select(
-            F.col(by).alias("__by"), F.coalesce(F.col(text), F.lit("")).alias("__text"),
+            F.coalesce(F.col(by), F.lit("und")).alias("__by"), F.coalesce(F.col(text), F.lit("")).alias("__text"),
             (F.rand(17) * shards).cast("int").alias("__shard"),
         ),
         "text-shards",
@@ -125,11 +127,9 @@ def phrase_counts(
             for batch in batches:
                 groups = batch.column(0)
                 for group in groups.unique().to_pylist():
-                    own = pc.equal(groups, group) if group is not None else pc.is_null(groups)
-                    texts = (t.as_py() for t in batch.column(1).filter(own))
-                    for length, phrase, mark, n in _due_phrases(
-                        texts, most_words, f"{hash_key(group):016x}", known.value, step, shards
-                    ):
+                    texts = (t.as_py() for t in batch.column(1).filter(pc.equal(groups, group)))
+                    seed = blake2b(group.encode(), digest_size=8).hexdigest()
+                    for length, phrase, mark, n in _due_phrases(texts, most_words, seed, known.value, step, shards):
                         size = len(phrase)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([group] * size, pa.string()), pa.array([length] * size, pa.int32()), phrase,
@@ -154,3 +154,60 @@ def phrase_counts(
         if len(marks):
             last = step + shards
     return totals.select(F.col("by").alias(by), "words", "phrase", "n")
+
+
+def collocations(
+    documents: DataFrame, by: str = "lang", text: str = "text", most_words: int = 3, least_count: int = 10,
+    covered_percent: int = 50, top: int = 2000,
+) -> DataFrame:
+    """The ``top`` phrases of each group of ``by`` whose words belong together.
+
+    A phrase of 2 to ``most_words`` words that occurs ``a`` times, at least ``least_count``, is cut
+    in two where that scores least: ``score`` is a million times ``a * a / (l * r)``, rounded down,
+    for parts that occur ``l`` and ``r`` times. It is exact for counts up to 10**15. A phrase goes
+    if a longer one that contains it occurs at least ``covered_percent`` of a hundred times as
+    often. Rows are ranked by score, then by ``a``, then by phrase; ``n`` counts all words of the group.
+
+    Text is cut into pieces at ``. , ; : ! ?`` and line ends, and into words at blanks and tabs; only
+    A-Z are lower-cased, and phrases don't cross pieces. A null group is called ``und``. Null and
+    empty texts have no words, repeated documents count each time, other columns play no part, and
+    an empty table gives no rows.
+    """
+    counts = phrase_counts(documents, by, text, most_words, least_count)
+    known = counts.where(F.col("n") >= least_count)
+    phrases = known.where("words > 1").withColumnRenamed("n", "a")
+    part = lambda name, n: known.select(by, F.col("phrase").alias(name), F.col("n").alias(n))
+    cuts = (
+        phrases.withColumn("k", F.explode(F.expr("sequence(1, words - 1)")))
+        .withColumns({
+            "first": F.expr("substring_index(phrase, ' ', k)"), "rest": F.expr("substring_index(phrase, ' ', k - words)"),
+        })
+        .join(part("first", "l"), [by, "first"])
+        .join(part("rest", "r"), [by, "rest"])
+        .withColumn("score", F.expr(
+            "(1000000 * cast(a as decimal(15, 0)) * cast(a as decimal(15, 0)))"
+            " div (cast(l as decimal(15, 0)) * cast(r as decimal(15, 0)))"
+        ))
+    )
+    scored = cuts.groupBy(by, "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+    longer = (
+        phrases.where("words > 2")
+        .withColumn("all", F.split("phrase", " "))
+        .select(by, "a", F.explode(F.expr(
+            "flatten(transform(sequence(2, words - 1), n ->"
+            " transform(sequence(1, words - n + 1), i -> array_join(slice(all, i, n), ' '))))"
+        )).alias("phrase"))
+        .groupBy(by, "phrase")
+        .agg(F.max("a").alias("longer"))
+    )
+    order = Window.partitionBy(by).orderBy(F.col("cut.score").desc(), F.col("a").desc(), "phrase")
+    best = (
+        scored.join(longer, [by, "phrase"], "left")
+        .where(F.coalesce(100 * F.col("longer") < covered_percent * F.col("a"), F.lit(True)))
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= top)
+    )
+    sizes = counts.where("words = 1").groupBy(by).agg(F.sum("n").alias("n"))
+    return best.join(sizes, by).select(
+        by, F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
+    )

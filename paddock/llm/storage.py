@@ -24,11 +24,12 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back.
 
-    The copy outlives executors, cuts the lineage and lets later reads prune columns.
+    The copy outlives executors, cuts the lineage and lets later reads prune columns, and rows too
+    where they ask for values of column ``by``.
     """
     path = new_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*([by] if by else [])).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
