@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.storage import stored
@@ -48,8 +48,8 @@ def _parts(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
 
 def _due_phrases(
     texts: Iterable[bytes], most_words: int, seed: str, active_from: np.ndarray, step: int, shards: int
-) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
-    """Length, text, mark and count of the phrases that this step has to count, part by part.
+) -> Iterator[tuple[pa.Array, ...]]:
+    """Text, mark, first step and count of the phrases that this step has to count, part by part.
 
     A phrase is due for one cycle of ``shards`` steps from the step in which both the phrase
     without its last word and the phrase without its first word have become frequent.
@@ -86,23 +86,26 @@ def _due_phrases(
             first = at[first]
             columns = [words.take(pa.array(ids[first + k])) for k in range(length)]
             text = pc.binary_join_element_wise(*columns, b" ") if length > 1 else columns[0]
-            yield length, text.view(pa.string()), (mark[first] % _MARKS).astype(np.int32), counts
+            marks = (mark[first] % _MARKS).astype(np.int32)
+            yield text.view(pa.string()), pa.array(marks), pa.array(since[first].astype(np.int32)), pa.array(counts)
         before = tokens[max(len(tokens) - most_words + 1, 0) :]
 
 
 def phrase_counts(
     documents: DataFrame, by: str = "lang", text: str = "text", most_words: int = 3, least_count: int = 10,
-    shards: int = 4,
+    shards: int = 2,
 ) -> DataFrame:
-    """Exact counts of all words, and of all phrases of up to ``most_words`` that occur ``least_count`` times.
+    """Exact counts of all words, and of all phrases of 2 to ``most_words`` that occur ``least_count`` times.
 
-    Returns ``by``, ``words`` (how many), ``phrase`` (joined by blanks) and ``n``; rarer phrases may
-    be there too, with the right count or, if they were never worth a full cycle, not at all.
+    Returns ``by``, ``phrase`` (words joined by blanks), ``words`` (how many) and ``n``.
+
+    Documents are dealt to ``shards`` (up to 50), which are scanned in turn, over and over. Words are
+    counted from the start. A longer phrase joins in as soon as the phrases without its first and
+    without its last word have both been seen ``least_count`` times, and leaves after one full cycle,
+    when it has met every document; if it is rare, its count is dropped then. So later cycles look
+    only for phrases that joined in late. More shards let phrases join earlier, but the counts so far
+    are added up once per shard.
 
-    Documents are dealt to ``shards``, which are scanned in turn, over and over. Words are counted
-    from the start. A longer phrase joins in as soon as the phrases without its first and without
-    its last word have both been seen ``least_count`` times, and leaves after one full cycle, when
-    it has met every document. So a second cycle looks only for phrases that joined in late.
     Which phrases are frequent is known to the tasks as a table of marks of fixed size; phrases that
     share a mark with a frequent one are counted in vain, but rightly.
     """
@@ -116,7 +119,7 @@ def phrase_counts(
         by="__shard",
     )
     schema = pa.schema([
-        ("by", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("mark", pa.int32()), ("n", pa.int64()),
+        ("by", pa.string()), ("phrase", pa.string()), ("mark", pa.int32()), ("since", pa.int32()), ("n", pa.int64()),
     ])
     active_from = np.full(_MARKS, _NEVER, np.uint8)
     totals, step, last = None, 0, shards
@@ -129,31 +132,32 @@ def phrase_counts(
                 for group in groups.unique().to_pylist():
                     texts = (t.as_py() for t in batch.column(1).filter(pc.equal(groups, group)))
                     seed = blake2b(group.encode(), digest_size=8).hexdigest()
-                    for length, phrase, mark, n in _due_phrases(texts, most_words, seed, known.value, step, shards):
-                        size = len(phrase)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([group] * size, pa.string()), pa.array([length] * size, pa.int32()), phrase,
-                             pa.array(mark), pa.array(n, pa.int64())],
-                            schema=schema,
-                        )
+                    for found in _due_phrases(texts, most_words, seed, known.value, step, shards):
+                        names = pa.array([group], pa.string()).take(pa.array(np.zeros(len(found[0]), np.int32)))
+                        yield pa.RecordBatch.from_arrays([names, *found], schema=schema)
 
         shard = rows.where(F.col("__shard") == step % shards).select("__by", F.col("__text").cast("binary"))
-        found = shard.mapInArrow(count, "by string, words int, phrase string, mark int, n bigint")
-        found = found.withColumn("frequent_since", F.lit(None).cast("int"))
+        found = shard.mapInArrow(count, "by string, phrase string, mark int, since int, n bigint")
         step += 1
-        merged = (found if totals is None else totals.unionByName(found)).groupBy("by", "words", "phrase").agg(
-            F.max("mark").alias("mark"), F.sum("n").alias("n"), F.min("frequent_since").alias("frequent_since")
+        totals = stored(
+            (found if totals is None else totals.unionByName(found))
+            .groupBy("by", "phrase")
+            .agg(F.max("mark").alias("mark"), F.max("since").alias("since"), F.sum("n").alias("n"))
+            .where((F.col("n") >= least_count) | (F.col("since") + shards > step) | ~F.contains("phrase", F.lit(" "))),
+            "phrase-totals",
         )
-        since = F.coalesce("frequent_since", F.when(F.col("n") >= least_count, step))
-        totals = stored(merged.withColumn("frequent_since", since), "phrase-totals")
         known.unpersist()
-        new = totals.where((F.col("frequent_since") == step) & (F.col("words") < most_words)).select("mark").distinct()
-        marks = new.toArrow()["mark"].to_numpy()
+        frequent = totals.where((F.col("n") >= least_count) & (_words("phrase") < most_words))
+        marks = frequent.select("mark").distinct().toArrow()["mark"].to_numpy()
         marks = marks[active_from[marks] == _NEVER]
         active_from[marks] = step
         if len(marks):
             last = step + shards
-    return totals.select(F.col("by").alias(by), "words", "phrase", "n")
+    return totals.select(F.col("by").alias(by), "phrase", _words("phrase").alias("words"), "n")
+
+
+def _words(phrase: str) -> Column:
+    return F.size(F.split(phrase, " "))
 
 
 def collocations(

@@ -73,12 +73,20 @@ def test_phrases_equal_plain_counts(documents, rows, most_words, least, top):
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
+def test_phrase_counts_do_not_depend_on_the_shards(documents):
+    found = [
+        set(map(tuple, phrases.phrase_counts(documents, least_count=6, shards=n).collect()))
+        for n in (1, 5)
+    ]
+    assert found[0] == found[1] and any(r[2] == 3 for r in found[0])
+
+
 def test_phrases_across_the_parts_of_a_long_text(spark, monkeypatch):
     monkeypatch.setattr(phrases, "_PART_BYTES", 7)
     text = "a b c, dd a b c dd a b.c dd " * 9 + "e" * 50 + " a b"
     none_frequent = np.zeros(phrases._MARKS, np.uint8)
     found = Counter()
-    for length, phrase, _, n in phrases._due_phrases([text.encode(), b"b c"], 3, "0" * 16, none_frequent, 0, 1):
+    for phrase, _, _, n in phrases._due_phrases([text.encode(), b"b c"], 3, "0" * 16, none_frequent, 0, 1):
         found.update(dict(zip(phrase.to_pylist(), n.tolist())))
     expected = Counter()
     for piece in [*re.split("[.,]", text), "b c"]:
