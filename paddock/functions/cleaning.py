@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 # The two-character missing-value marker used by the landing files: backslash, capital N.
 MISSING_MARKER = "\\N"
 
-_YMD = r"^\d{4}-\d{1,2}-\d{1,2}$"
-
-
-_WHOLE = r"^\s*[+-]?\d+\s*\z"
-_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+YMD_TEXT = r"^\d{4}-\d{1,2}-\d{1,2}$"
+# What an integer and a decimal number look like.
+WHOLE_TEXT = r"^\s*[+-]?\d+\s*\z"
+DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -55,7 +54,7 @@ def strict_long(c: Column | str) -> Column:
 
     The check does not depend on the session's ANSI setting.
     """
-    return _strict(c, "bigint", _WHOLE)
+    return _strict(c, "bigint", WHOLE_TEXT)
 
 
 def strict_double(c: Column | str) -> Column:
@@ -63,7 +62,7 @@ def strict_double(c: Column | str) -> Column:
 
     Type suffixes, hexadecimal notation, ``NaN`` and infinities are not decimal numbers.
     """
-    return _strict(c, "double", _DECIMAL)
+    return _strict(c, "double", DECIMAL_TEXT)
 
 
 def parse_ymd_date(c: Column | str) -> Column:
@@ -74,7 +73,7 @@ def parse_ymd_date(c: Column | str) -> Column:
     and never an error.
     """
     text = F.trim(nullif_marker(c))
-    return F.when(text.rlike(_YMD), F.try_to_date(text, "yyyy-M-d"))
+    return F.when(text.rlike(YMD_TEXT), F.try_to_date(text, "yyyy-M-d"))
 
 
 def full_name(first: Column | str, last: Column | str) -> Column:

@@ -27,7 +27,7 @@ from paddock.plans.quality_report import (
     QualityCheckFailed,
     quality_report,
 )
-from paddock.plans.staging import STAGING_MODELS
+from paddock.plans.staging import STAGING_MODELS, STAGING_SELECTS, staging_select
 from paddock.sources.catalog import ensure_database, publish_view, replace_table
 from paddock.sources.landing import (
     LandingIncomplete,
@@ -67,6 +67,21 @@ def publish_staging(spark: SparkSession, raw_database: str) -> DataFrame:
     return _counts(spark, list(STAGING_MODELS), "view_name", lambda n: spark.table(n))
 
 
+def publish_staging_views(spark: SparkSession, raw_database: str, staging_database: str) -> None:
+    """Keep the ten staging views in the catalog, under ``staging_database``.
+
+    The views store no rows. They name the raw tables, so every session that shares the catalog
+    reads them, and they show each raw reload at once without being published again. The raw tables
+    must exist, if only empty. Publishing again replaces each view in one step.
+    """
+    ensure_database(spark, staging_database)
+    for name, (raw_table, _) in STAGING_SELECTS.items():
+        spark.sql(
+            f"CREATE OR REPLACE VIEW `{staging_database}`.`{name}` AS "
+            f"SELECT {', '.join(staging_select(name))} FROM `{raw_database}`.`{raw_table}`"
+        )
+
+
 def _counts(spark: SparkSession, names, label: str, table: Callable[[str], DataFrame]
             ) -> DataFrame:
     frames = [

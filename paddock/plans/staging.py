@@ -3,78 +3,164 @@
 Staging renames columns into one naming scheme, turns the missing-value marker into NULL where a
 column needs it, parses dates leniently and casts numbers strictly. It never filters or
 deduplicates, so each view has exactly the rows of its raw table.
+
+Each model is a SQL select list. DataFrame plans use it as it is, and views kept in the catalog are
+made of the same text, so both always agree.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from paddock.functions import (
-    full_name,
-    is_missing,
-    nullif_marker,
-    nullif_zero,
-    parse_ymd_date,
-    strict_double,
-    strict_long,
-)
+from paddock.functions.cleaning import DECIMAL_TEXT, MISSING_MARKER, WHOLE_TEXT, YMD_TEXT
+
+
+def _listed(column: str) -> str:
+    """The column with the missing-value marker turned into NULL."""
+    return f"nullif(`{column}`, r'{MISSING_MARKER}')"
+
+
+def _strict(column: str, type_name: str, pattern: str) -> str:
+    """The column as a number; text that isn't one fails the job, whatever the session's ANSI setting."""
+    text = _listed(column)
+    value = f"if({text} RLIKE r'{pattern}', try_cast({text} AS {type_name}), NULL)"
+    failure = f"CAST(raise_error(concat('not a valid {type_name}: ', {text})) AS {type_name})"
+    return f"CASE WHEN {text} IS NULL OR {value} IS NOT NULL THEN {value} ELSE {failure} END"
+
+
+def _date(column: str) -> str:
+    """The column read as year-month-day, leniently; anything else is NULL."""
+    text = f"trim({_listed(column)})"
+    return f"if({text} RLIKE r'{YMD_TEXT}', try_to_date({text}, 'yyyy-M-d'), NULL)"
+
+
+def _standings(id_column: str, who: str) -> dict[str, str]:
+    return {
+        "standing_id": id_column,
+        "race_id": "raceId",
+        f"{who}_id": f"{who}Id",
+        "cumulative_points": "points",
+        "championship_position": "`position`",
+        "position_text": "positionText",
+        "cumulative_wins": "wins",
+    }
+
+
+# Staging view name -> (raw table it reads, output column -> SQL expression over the raw columns).
+STAGING_SELECTS: dict[str, tuple[str, dict[str, str]]] = {
+    "stg_circuits": ("circuits", {
+        "circuit_id": "circuitId",
+        "circuit_ref": "circuitRef",
+        "circuit_name": "name",
+        "city": "location",
+        "country": "country",
+        "latitude": "lat",
+        "longitude": "lng",
+        "altitude_metres": _listed("alt"),
+        "wikipedia_url": "url",
+    }),
+    "stg_constructors": ("constructors", {
+        "constructor_id": "constructorId",
+        "constructor_ref": "constructorRef",
+        "constructor_name": "name",
+        "constructor_nationality": "nationality",
+        "wikipedia_url": "url",
+    }),
+    "stg_drivers": ("drivers", {
+        "driver_id": "driverId",
+        "driver_ref": "driverRef",
+        "driver_code": _listed("code"),
+        "permanent_number": _listed("number"),
+        "first_name": "forename",
+        "last_name": "surname",
+        "full_name": "forename || ' ' || surname",
+        "date_of_birth": _date("dob"),
+        "nationality": "nationality",
+        "wikipedia_url": "url",
+    }),
+    "stg_races": ("races", {
+        "race_id": "raceId",
+        "season_year": "`year`",
+        "race_round": "`round`",
+        "circuit_id": "circuitId",
+        "race_name": "name",
+        "race_date": _date("date"),
+        "race_time_utc": _listed("time"),
+        "wikipedia_url": "url",
+    }),
+    "stg_results": ("results", {
+        "result_id": "resultId",
+        "race_id": "raceId",
+        "driver_id": "driverId",
+        "constructor_id": "constructorId",
+        "status_id": "statusId",
+        "grid_position": "grid",
+        "finish_position": _strict("position", "bigint", WHOLE_TEXT),
+        "position_text": "positionText",
+        "position_order": "positionOrder",
+        "points_scored": "points",
+        "laps_completed": "laps",
+        "finish_time": _listed("time"),
+        "finish_milliseconds": _strict("milliseconds", "bigint", WHOLE_TEXT),
+        "fastest_lap_number": _strict("fastestLap", "bigint", WHOLE_TEXT),
+        "fastest_lap_rank": _strict("rank", "bigint", WHOLE_TEXT),
+        "fastest_lap_time": _listed("fastestLapTime"),
+        "fastest_lap_speed_kph": _strict("fastestLapSpeed", "double", DECIMAL_TEXT),
+        "is_winner": "positionOrder = 1",
+        "is_podium": "positionOrder <= 3",
+        "is_pole_position": "grid = 1",
+        "is_points_finish": "points > 0",
+        "is_dnf": f"{_listed('position')} IS NULL",
+    }),
+    "stg_driver_standings": ("driver_standings", _standings("driverStandingsId", "driver")),
+    "stg_constructor_standings": ("constructor_standings", _standings("constructorStandingsId", "constructor")),
+    "stg_qualifying": ("qualifying", {
+        "qualify_id": "qualifyId",
+        "race_id": "raceId",
+        "driver_id": "driverId",
+        "constructor_id": "constructorId",
+        "car_number": "number",
+        "qualifying_position": "`position`",
+        "q1_time": _listed("q1"),
+        "q2_time": _listed("q2"),
+        "q3_time": _listed("q3"),
+    }),
+    "stg_pit_stops": ("pit_stops", {
+        "race_id": "raceId",
+        "driver_id": "driverId",
+        "stop_number": "stop",
+        "lap_number": "lap",
+        "stop_time_of_day": "`time`",
+        "stop_duration": _listed("duration"),
+        "stop_milliseconds": "nullif(milliseconds, 0)",
+    }),
+    "stg_status": ("statuses", {"status_id": "statusId", "status_description": "status"}),
+}
+
+
+def staging_select(name: str) -> list[str]:
+    """The select list of a staging model."""
+    return [f"{expression} AS `{column}`" for column, expression in STAGING_SELECTS[name][1].items()]
 
 
 def stg_circuits(circuits: DataFrame) -> DataFrame:
     """Circuits renamed; altitude keeps its text with the marker turned into NULL."""
-    return circuits.select(
-        F.col("circuitId").alias("circuit_id"),
-        F.col("circuitRef").alias("circuit_ref"),
-        F.col("name").alias("circuit_name"),
-        F.col("location").alias("city"),
-        F.col("country"),
-        F.col("lat").alias("latitude"),
-        F.col("lng").alias("longitude"),
-        nullif_marker(F.col("alt").cast("string")).alias("altitude_metres"),
-        F.col("url").alias("wikipedia_url"),
-    )
+    return circuits.selectExpr(*staging_select("stg_circuits"))
 
 
 def stg_constructors(constructors: DataFrame) -> DataFrame:
     """Teams renamed; values unchanged."""
-    return constructors.select(
-        F.col("constructorId").alias("constructor_id"),
-        F.col("constructorRef").alias("constructor_ref"),
-        F.col("name").alias("constructor_name"),
-        F.col("nationality").alias("constructor_nationality"),
-        F.col("url").alias("wikipedia_url"),
-    )
+    return constructors.selectExpr(*staging_select("stg_constructors"))
 
 
 def stg_drivers(drivers: DataFrame) -> DataFrame:
     """Drivers with code and number cleaned (number stays text), a full name and a birth date."""
-    return drivers.select(
-        F.col("driverId").alias("driver_id"),
-        F.col("driverRef").alias("driver_ref"),
-        nullif_marker("code").alias("driver_code"),
-        nullif_marker("number").alias("permanent_number"),
-        F.col("forename").alias("first_name"),
-        F.col("surname").alias("last_name"),
-        full_name("forename", "surname").alias("full_name"),
-        parse_ymd_date("dob").alias("date_of_birth"),
-        F.col("nationality"),
-        F.col("url").alias("wikipedia_url"),
-    )
+    return drivers.selectExpr(*staging_select("stg_drivers"))
 
 
 def stg_races(races: DataFrame) -> DataFrame:
     """Races with a parsed date and cleaned start time; session schedule columns dropped."""
-    return races.select(
-        F.col("raceId").alias("race_id"),
-        F.col("year").alias("season_year"),
-        F.col("round").alias("race_round"),
-        F.col("circuitId").alias("circuit_id"),
-        F.col("name").alias("race_name"),
-        parse_ymd_date("date").alias("race_date"),
-        nullif_marker("time").alias("race_time_utc"),
-        F.col("url").alias("wikipedia_url"),
-    )
+    return races.selectExpr(*staging_select("stg_races"))
 
 
 def stg_results(results: DataFrame) -> DataFrame:
@@ -84,89 +170,32 @@ def stg_results(results: DataFrame) -> DataFrame:
     (ANSI casts). ``is_winner`` and ``is_podium`` follow the full finishing order, ``is_dnf`` is
     true when no classified position was given, whatever the status says.
     """
-    order = F.col("positionOrder")
-    return results.select(
-        F.col("resultId").alias("result_id"),
-        F.col("raceId").alias("race_id"),
-        F.col("driverId").alias("driver_id"),
-        F.col("constructorId").alias("constructor_id"),
-        F.col("statusId").alias("status_id"),
-        F.col("grid").alias("grid_position"),
-        strict_long("position").alias("finish_position"),
-        F.col("positionText").alias("position_text"),
-        order.alias("position_order"),
-        F.col("points").alias("points_scored"),
-        F.col("laps").alias("laps_completed"),
-        nullif_marker("time").alias("finish_time"),
-        strict_long("milliseconds").alias("finish_milliseconds"),
-        strict_long("fastestLap").alias("fastest_lap_number"),
-        strict_long("rank").alias("fastest_lap_rank"),
-        nullif_marker("fastestLapTime").alias("fastest_lap_time"),
-        strict_double("fastestLapSpeed").alias("fastest_lap_speed_kph"),
-        (order == 1).alias("is_winner"),
-        (order <= 3).alias("is_podium"),
-        (F.col("grid") == 1).alias("is_pole_position"),
-        (F.col("points") > 0).alias("is_points_finish"),
-        is_missing("position").alias("is_dnf"),
-    )
-
-
-def _standings(df: DataFrame, id_col: str, who: str) -> DataFrame:
-    return df.select(
-        F.col(id_col).alias("standing_id"),
-        F.col("raceId").alias("race_id"),
-        F.col(f"{who}Id").alias(f"{who}_id"),
-        F.col("points").alias("cumulative_points"),
-        F.col("position").alias("championship_position"),
-        F.col("positionText").alias("position_text"),
-        F.col("wins").alias("cumulative_wins"),
-    )
+    return results.selectExpr(*staging_select("stg_results"))
 
 
 def stg_driver_standings(driver_standings: DataFrame) -> DataFrame:
     """Driver standings renamed; cumulative values as delivered."""
-    return _standings(driver_standings, "driverStandingsId", "driver")
+    return driver_standings.selectExpr(*staging_select("stg_driver_standings"))
 
 
 def stg_constructor_standings(constructor_standings: DataFrame) -> DataFrame:
     """Team standings renamed; cumulative values as delivered."""
-    return _standings(constructor_standings, "constructorStandingsId", "constructor")
+    return constructor_standings.selectExpr(*staging_select("stg_constructor_standings"))
 
 
 def stg_qualifying(qualifying: DataFrame) -> DataFrame:
     """Qualifying renamed; the three session times keep their text with the marker as NULL."""
-    return qualifying.select(
-        F.col("qualifyId").alias("qualify_id"),
-        F.col("raceId").alias("race_id"),
-        F.col("driverId").alias("driver_id"),
-        F.col("constructorId").alias("constructor_id"),
-        F.col("number").alias("car_number"),
-        F.col("position").alias("qualifying_position"),
-        nullif_marker("q1").alias("q1_time"),
-        nullif_marker("q2").alias("q2_time"),
-        nullif_marker("q3").alias("q3_time"),
-    )
+    return qualifying.selectExpr(*staging_select("stg_qualifying"))
 
 
 def stg_pit_stops(pit_stops: DataFrame) -> DataFrame:
     """Pit stops renamed; duration marker to NULL and a zero stop time treated as unknown."""
-    return pit_stops.select(
-        F.col("raceId").alias("race_id"),
-        F.col("driverId").alias("driver_id"),
-        F.col("stop").alias("stop_number"),
-        F.col("lap").alias("lap_number"),
-        F.col("time").alias("stop_time_of_day"),
-        nullif_marker("duration").alias("stop_duration"),
-        nullif_zero("milliseconds").alias("stop_milliseconds"),
-    )
+    return pit_stops.selectExpr(*staging_select("stg_pit_stops"))
 
 
 def stg_status(statuses: DataFrame) -> DataFrame:
     """Finishing-status lookup renamed."""
-    return statuses.select(
-        F.col("statusId").alias("status_id"),
-        F.col("status").alias("status_description"),
-    )
+    return statuses.selectExpr(*staging_select("stg_status"))
 
 
 # Staging view name -> (builder, raw table it reads).
