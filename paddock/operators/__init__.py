@@ -11,6 +11,7 @@ from paddock.operators.quality import (
     count_unique_failures,
 )
 from paddock.operators.relational import (
+    changed_rows,
     first_n_distinct,
     left_lookup,
     null_safe_join,
@@ -20,6 +21,7 @@ from paddock.operators.relational import (
 )
 
 __all__ = [
+    "changed_rows",
     "check_accepted_values",
     "check_not_null",
     "check_relationships",

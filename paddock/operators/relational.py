@@ -26,6 +26,16 @@ def null_safe_join(
     return left.join(r, cond, how).drop(*[f"__rk_{k}" for k in keys])
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that two tables of the same columns don't have equally often, NULLs being equal.
+
+    ``change`` is how often ``after`` has the row more; negative where ``before`` has it more.
+    Repeated rows are added up in every task before the one shuffle.
+    """
+    both = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
+    return both.groupBy(*before.columns).agg(F.sum("change").alias("change")).where("change != 0")
+
+
 def project_rename(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Keep, reorder and rename columns: ``columns`` maps input name to output name, in order."""
     return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])

@@ -9,11 +9,13 @@ marts namespace; the guard is a lock table created in that namespace.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import threading
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -42,6 +44,7 @@ MART_NAMES = (
     "dim_constructors", "dim_circuits",
 )
 _LOCK_TABLE = "refresh_lock"
+_LOG = logging.getLogger(__name__)
 _ACTIVE = threading.Lock()
 
 
@@ -191,8 +194,17 @@ class _RefreshLock:
 
     def _renew(self) -> None:
         while not self._done.wait(self.stale_after.total_seconds() / 10):
-            if self._held().get("holder") == self.holder:
-                self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES {self._properties()}")
+            try:
+                if self._held().get("holder") == self.holder:
+                    self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES {self._properties()}")
+            except Exception:
+                # The catalog may be out of reach for a moment; the next renewals come long before the lock is stale.
+                _LOG.warning("the refresh lock could not be renewed", exc_info=True)
+
+    def require(self) -> None:
+        """Stop a run whose lock another one has taken over."""
+        if self._held().get("holder") != self.holder:
+            raise RefreshAlreadyRunning("another run took over the refresh lock")
 
     def acquire(self) -> None:
         if not _ACTIVE.acquire(blocking=False):
@@ -221,6 +233,18 @@ class _RefreshLock:
             _ACTIVE.release()
 
 
+@contextmanager
+def refresh_lock(spark: SparkSession, database: str, stale_after: dt.timedelta) -> Iterator[_RefreshLock]:
+    """Hold the lock of a marts namespace, so that no other run changes its tables."""
+    lock = _RefreshLock(spark, database, stale_after)
+    lock.acquire()
+    try:
+        lock.require()
+        yield lock
+    finally:
+        lock.release()
+
+
 def run_full_refresh(
     spark: SparkSession,
     landing_root: str,
@@ -241,12 +265,14 @@ def run_full_refresh(
     the report travels on the exception as ``report``. ``on_step`` is called with each step's name
     as it starts.
     """
-    step = on_step or (lambda name: None)
     ensure_database(spark, ns.raw)
     ensure_database(spark, ns.marts)
-    lock = _RefreshLock(spark, ns.marts, stale_after)
-    lock.acquire()
-    try:
+    with refresh_lock(spark, ns.marts, stale_after) as lock:
+        def step(name: str) -> None:
+            lock.require()
+            if on_step:
+                on_step(name)
+
         step("audit")
         audit = landing_manifest_audit(spark, landing_root, in_parts=in_parts)
         missing = [r["file_name"] for r in audit.collect()]
@@ -263,8 +289,6 @@ def run_full_refresh(
         report = spark.createDataFrame(
             rows, "model string, column_name string, check string, failures bigint, passed boolean"
         )
-    finally:
-        lock.release()
     failed = [(r["model"], r["column_name"], r["check"], r["failures"]) for r in rows
               if not r["passed"]]
     if failed and fail_on_checks:
