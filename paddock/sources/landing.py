@@ -11,14 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.schemas import RAW_SCHEMAS, RAW_TABLES
 from paddock.sources.catalog import ensure_database, replace_table
+from paddock.sources.split_csv import csv_records, file_lines, steady_session
 
 
 class LandingIncomplete(RuntimeError):
@@ -78,27 +80,42 @@ SINGLE_FILE = "{table}.csv"
 PART_FILES = "{table}/*.csv"
 
 
+# Every field of a record is read as it is written.
+_AS_WRITTEN = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _place(root: str, table: str, layout: str) -> tuple[str, str]:
+    """The folder and the file-name pattern of a table's landing files."""
+    folder, _, pattern = layout.format(table=table).rpartition("/")
+    return (f"{root.rstrip('/')}/{folder}" if folder else root), pattern
+
+
+def _records(spark: SparkSession, root: str, table: str, layout: str) -> DataFrame:
+    """The records of a table's landing files as text, without the header rows."""
+    return csv_records(file_lines(spark, *_place(root, table, layout))).where("not is_first").select("record")
+
+
 def read_landing_csv(
     spark: SparkSession, root: str, table: str, multiline: bool = True,
-    layout: str = SINGLE_FILE,
+    layout: str = SINGLE_FILE, in_blocks: bool = False,
 ) -> DataFrame:
     """Typed scan of a table's landing files under ``root`` with the declared raw schema.
 
     ``layout`` names the files relative to the root: the last part is a file-name pattern,
     matched in every folder below (``{table}.csv`` by default, or ``{table}/*.csv`` for a folder
     of parts). ``multiline`` accepts line breaks inside quoted fields; it makes each file one
-    split, so deliver large tables as many part files, or turn it off when fields hold no line
-    breaks.
+    split. For a large file with line breaks, ``in_blocks`` lets many tasks read it; they go over it
+    twice.
     """
-    folder, _, pattern = layout.format(table=table).rpartition("/")
-    path = f"{root.rstrip('/')}/{folder}" if folder else root
+    if in_blocks:
+        row = F.from_csv("record", RAW_SCHEMAS[table].toDDL(), {"mode": "FAILFAST", **_AS_WRITTEN})
+        return _records(steady_session(spark), root, table, layout).select(row.alias("row")).select("row.*")
+    path, pattern = _place(root, table, layout)
     return (
         spark.read.schema(RAW_SCHEMAS[table])
         .option("header", "true")
         .option("mode", "FAILFAST")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        .options(**_AS_WRITTEN)
         .option("multiLine", str(multiline).lower())
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
@@ -106,16 +123,58 @@ def read_landing_csv(
     )
 
 
+def landing_rejects(
+    spark: SparkSession, root: str, tables: Sequence[str] = RAW_TABLES, in_parts: Sequence[str] = ()
+) -> DataFrame:
+    """Every field of the landing files that the strict load would stop at; nothing is loaded.
+
+    One row per field whose text is neither empty nor a number of its column's type, with the text
+    as ``raw_value`` and the record's first field as ``first_field``. A record that is too short
+    gives a row for its first missing column, without a value; one that is too long gives a row
+    without a column. Repeated records are listed each time.
+    """
+    _check_names(tables)
+    steady = steady_session(spark)
+    found = []
+    for table in tables:
+        schema = RAW_SCHEMAS[table]
+        names = schema.fieldNames()
+        texts = ", ".join(f"`{n}` STRING" for n in names)
+        rows = _records(steady, root, table, PART_FILES if table in in_parts else SINGLE_FILE).select(
+            F.from_csv("record", texts, _AS_WRITTEN).alias("text"),
+            F.from_csv("record", schema.toDDL(), _AS_WRITTEN).alias("typed"),
+            # Commas outside quotes separate fields.
+            F.size(F.split(F.regexp_replace("record", '"[^"]*"', ""), ",")).alias("fields"),
+        )
+
+        def reject(column: Column, value: Column) -> Column:
+            return F.struct(column.alias("column_name"), value.alias("raw_value"))
+
+        nothing = F.lit(None).cast("string")
+        missing = F.try_element_at(F.array(*[F.lit(n) for n in names]), F.col("fields") + 1)
+        rejects = [
+            F.when(F.col(f"typed.{f.name}").isNull() & F.col(f"text.{f.name}").isNotNull(),
+                   reject(F.lit(f.name), F.col(f"text.{f.name}")))
+            for f in schema if not isinstance(f.dataType, StringType)
+        ]
+        rejects.append(F.when(F.col("fields") != len(names), reject(missing, nothing)))
+        found.append(
+            rows.select(F.col(f"text.{names[0]}").alias("first_field"), F.explode(F.array_compact(F.array(*rejects))))
+            .select(F.lit(f"{table}.csv").alias("file_name"), "col.column_name", "first_field", "col.raw_value")
+        )
+    return reduce(DataFrame.unionByName, found)
+
+
 def load_raw_table(
     spark: SparkSession, root: str, table: str, database: str, multiline: bool = True,
-    layout: str = SINGLE_FILE,
+    layout: str = SINGLE_FILE, in_blocks: bool = False,
 ) -> str:
     """Load one table's landing files into its raw table, replacing the old rows only on success.
 
     A single-file table whose file lies in several folders fails: loading all copies would repeat
     its rows.
     """
-    scan = read_landing_csv(spark, root, table, multiline, layout)
+    scan = read_landing_csv(spark, root, table, multiline, layout, in_blocks)
     if layout == SINGLE_FILE and len(files := scan.inputFiles()) > 1:
         raise ValueError(f"{table}.csv is there more than once: {', '.join(sorted(files))}")
     return replace_table(spark, scan, database, table)
@@ -152,10 +211,12 @@ def load_raw_layer(
     multiline: bool = True,
     layout: str = SINGLE_FILE,
     in_parts: Sequence[str] = (),
+    in_blocks: Sequence[str] = (),
 ) -> dict[str, str]:
     """Load the given landing files into raw tables, several tables at once.
 
-    Tables named in ``in_parts`` arrive as folders of part files, which load in parallel.
+    Tables named in ``in_parts`` arrive as folders of part files, which load in parallel. Those
+    named in ``in_blocks`` are so large that many tasks should read each file.
 
     Each table is replaced on its own: a table whose file fails keeps its previous rows. Loads run
     as concurrent Spark jobs from a small thread pool; the first failure is raised after all loads
@@ -165,7 +226,7 @@ def load_raw_layer(
     ensure_database(spark, database)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = {t: pool.submit(load_raw_table, spark, root, t, database, multiline,
-                                  PART_FILES if t in in_parts else layout)
+                                  PART_FILES if t in in_parts else layout, t in in_blocks)
                    for t in tables}
     errors = {t: f.exception() for t, f in futures.items() if f.exception() is not None}
     if errors:
