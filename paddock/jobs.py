@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import audits, building_blocks, careers, laps
+from paddock.plans import audits, building_blocks, careers, laps, ratings
 from paddock.plans.model import RacingModel
 from paddock.plans.quality_report import MART_CHECKS, STAGING_CHECKS, quality_report
 from paddock.session import reusable
@@ -656,3 +656,20 @@ def season_points_rescored(spark: SparkSession, root: str) -> DataFrame:
     """Every season rescored with today's points, next to the official final position."""
     m = model(spark, root)
     return careers.season_points_rescored(m.fct_race_results, m.fct_driver_standings)
+
+
+def driver_strength_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers of all eras scored by the team-mates they beat, where beating a strong one counts more."""
+    fact = reusable(model(spark, root).fct_race_results)
+    return ratings.driver_strength_ranking(fact, careers.teammate_career_duel(fact))
+
+
+def podium_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each entry's chance of a podium from 2020 on, learned from earlier seasons."""
+    read = folder_reader(spark, root)
+    return ratings.podium_forecast(read("results"), read("races"))
+
+
+def title_race_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: lead changes, leaders, and from which round the champion led to the end."""
+    return careers.title_race_summary(model(spark, root).fct_driver_standings)

@@ -668,3 +668,39 @@ def _race_chart(standings: DataFrame, who: str, name: str, season_year: int, siz
         "championship_position",
     )
 
+
+
+def title_race_summary(fct_driver_standings: DataFrame) -> DataFrame:
+    """Per season: who led the championship, how often the lead changed, and since when the champion led.
+
+    The leader after a race is the driver in position 1, else the one with most points. Windows hold
+    one row per race of a season.
+    """
+    position = F.col("championship_position")
+    leaders = (
+        fct_driver_standings.where(F.col("season_year").isNotNull())
+        .groupBy("season_year", "race_round", "race_id")
+        .agg(F.min(F.struct(
+            (~position.eqNullSafe(F.lit(1))).alias("behind"), (-F.col("cumulative_points")).alias("points"),
+            position.isNull().alias("unplaced"), position.alias("position"), "driver_id", "driver_name",
+        )).alias("leader"))
+        .select("season_year", "race_round", "race_id", "leader.driver_id", "leader.driver_name")
+    )
+    season = Window.partitionBy("season_year")
+    in_order = season.orderBy("race_round", "race_id")
+    changes = F.coalesce(~F.col("driver_id").eqNullSafe(F.lag("driver_id").over(in_order)), F.lit(False))
+    last = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = leaders.select(
+        "season_year", "race_round", "driver_id",
+        F.last("driver_id").over(last).alias("champion_id"), F.last("driver_name").over(last).alias("champion_name"),
+        (changes & (F.row_number().over(in_order) > 1)).cast("int").alias("is_change"),
+        F.row_number().over(in_order).alias("race"),
+    ).withColumn("lead", F.sum("is_change").over(season.orderBy("race")))
+    rows = rows.withColumn("last_lead", F.max("lead").over(season))
+    return rows.groupBy("season_year").agg(
+        F.max("champion_id").alias("champion_id"), F.max("champion_name").alias("champion_name"),
+        F.count("*").alias("races"), F.count_distinct("driver_id").alias("leaders"),
+        F.sum("is_change").cast("bigint").alias("lead_changes"),
+        F.count_if(F.col("driver_id") == F.col("champion_id")).alias("champion_races_led"),
+        F.min_by("race_round", F.when(F.col("lead") == F.col("last_lead"), F.col("race"))).alias("leading_since_round"),
+    )
