@@ -63,8 +63,8 @@ _known: dict[int, np.ndarray] = {}
 
 def _powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64, kept for the next call."""
-    if len(_known.get(base, ())) < n:
-        powers = np.full(max(n, 3 << 20), base, np.uint64)
+    if base not in _known or len(_known[base]) < n:
+        powers = np.full(max(n, 1 << 19), base, np.uint64)
         powers[0] = 1
         _known[base] = np.multiply.accumulate(powers)
     return _known[base][:n]

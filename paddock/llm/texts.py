@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 256 << 10
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -22,7 +22,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The array in runs of about 2 MB of text, so that work arrays stay small."""
+    """The array in runs of about 256 KB of text, so that work arrays stay small."""
     ends = text_bytes(texts)[1]
     start = 0
     while start < len(texts):
