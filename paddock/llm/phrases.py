@@ -21,14 +21,14 @@ _BYTES = bytes(
     255 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256)
 )
 _PLACE_TO_CUT = re.compile(rb"[ \xff]")
-_PART_BYTES = 1 << 20
+_PART_BYTES = 4 << 20
 #: Phrases are told apart by this many marks when asking whether they are frequent.
 _MARKS = 1 << 22
 _NEVER = 255
 
 
 def _parts(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
-    """The words of texts in a row, about 1 MB at a time, with ``_END`` after every piece."""
+    """The words of texts in a row, about 4 MB at a time, with ``_END`` after every piece."""
     held: list[bytes] = []
     size = 0
     for text in texts:
@@ -49,7 +49,9 @@ def _parts(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
 def _due_phrases(
     texts: Iterable[bytes], most_words: int, seed: str, active_from: np.ndarray, step: int, shards: int
 ) -> Iterator[tuple[pa.Array, ...]]:
-    """Text, mark, first step and count of the phrases that this step has to count, part by part.
+    """Text, tag and count of the phrases that this step has to count, part by part.
+
+    A tag has the phrase's mark, and the step it joined in as its last byte.
 
     A phrase is due for one cycle of ``shards`` steps from the step in which both the phrase
     without its last word and the phrase without its first word have become frequent.
@@ -86,8 +88,8 @@ def _due_phrases(
             first = at[first]
             columns = [words.take(pa.array(ids[first + k])) for k in range(length)]
             text = pc.binary_join_element_wise(*columns, b" ") if length > 1 else columns[0]
-            marks = (mark[first] % _MARKS).astype(np.int32)
-            yield text.view(pa.string()), pa.array(marks), pa.array(since[first].astype(np.int32)), pa.array(counts)
+            tags = (mark[first] % _MARKS).astype(np.int32) << 8 | since[first]
+            yield text.view(pa.string()), pa.array(tags, pa.int32()), pa.array(counts)
         before = tokens[max(len(tokens) - most_words + 1, 0) :]
 
 
@@ -118,9 +120,7 @@ def phrase_counts(
         "text-shards",
         by="__shard",
     )
-    schema = pa.schema([
-        ("by", pa.string()), ("phrase", pa.string()), ("mark", pa.int32()), ("since", pa.int32()), ("n", pa.int64()),
-    ])
+    schema = pa.schema([("by", pa.string()), ("phrase", pa.string()), ("tag", pa.int32()), ("n", pa.int64())])
     active_from = np.full(_MARKS, _NEVER, np.uint8)
     totals, step, last = None, 0, shards
     while step < last:
@@ -137,18 +137,18 @@ def phrase_counts(
                         yield pa.RecordBatch.from_arrays([names, *found], schema=schema)
 
         shard = rows.where(F.col("__shard") == step % shards).select("__by", F.col("__text").cast("binary"))
-        found = shard.mapInArrow(count, "by string, phrase string, mark int, since int, n bigint")
+        found = shard.mapInArrow(count, "by string, phrase string, tag int, n bigint")
         step += 1
         totals = stored(
             (found if totals is None else totals.unionByName(found))
             .groupBy("by", "phrase")
-            .agg(F.max("mark").alias("mark"), F.max("since").alias("since"), F.sum("n").alias("n"))
-            .where((F.col("n") >= least_count) | (F.col("since") + shards > step) | ~F.contains("phrase", F.lit(" "))),
+            .agg(F.max("tag").alias("tag"), F.sum("n").alias("n"))
+            .where((F.col("n") >= least_count) | (F.col("tag") % 256 + shards > step) | ~F.contains("phrase", F.lit(" "))),
             "phrase-totals",
         )
         known.unpersist()
         frequent = totals.where((F.col("n") >= least_count) & (_words("phrase") < most_words))
-        marks = frequent.select("mark").distinct().toArrow()["mark"].to_numpy()
+        marks = frequent.select(F.shiftright("tag", 8).alias("mark")).distinct().toArrow()["mark"].to_numpy()
         marks = marks[active_from[marks] == _NEVER]
         active_from[marks] = step
         if len(marks):

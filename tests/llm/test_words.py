@@ -86,7 +86,7 @@ def test_phrases_across_the_parts_of_a_long_text(spark, monkeypatch):
     text = "a b c, dd a b c dd a b.c dd " * 9 + "e" * 50 + " a b"
     none_frequent = np.zeros(phrases._MARKS, np.uint8)
     found = Counter()
-    for phrase, _, _, n in phrases._due_phrases([text.encode(), b"b c"], 3, "0" * 16, none_frequent, 0, 1):
+    for phrase, _, n in phrases._due_phrases([text.encode(), b"b c"], 3, "0" * 16, none_frequent, 0, 1):
         found.update(dict(zip(phrase.to_pylist(), n.tolist())))
     expected = Counter()
     for piece in [*re.split("[.,]", text), "b c"]:
