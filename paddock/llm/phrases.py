@@ -60,6 +60,8 @@ def _due_phrases(
     for tokens in _parts(texts):
         tokens = before + tokens
         encoded = pa.array(tokens, pa.binary()).dictionary_encode()
+        held_over, before = len(before), tokens[max(len(tokens) - most_words + 1, 0) :]
+        del tokens
         ids, words = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
         distinct = np.array(words.to_pylist(), object)
         hashes = pd.util.hash_array(distinct, hash_key=seed, categorize=False)[ids]
@@ -80,7 +82,7 @@ def _due_phrases(
                 mark = (mark[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (mark[:-1] >> np.uint64(29)) ^ hashes[length - 1 :]
             due = whole & (since <= step) & (since.astype(int) + shards > step) & (since != _NEVER)
             # Phrases that end among the words held over have been counted with the part before.
-            due[: max(len(before) - length + 1, 0)] = False
+            due[: max(held_over - length + 1, 0)] = False
             at = np.flatnonzero(due)
             if not len(at):
                 continue
@@ -90,7 +92,6 @@ def _due_phrases(
             text = pc.binary_join_element_wise(*columns, b" ") if length > 1 else columns[0]
             tags = (mark[first] % _MARKS).astype(np.int32) << 8 | since[first]
             yield text.view(pa.string()), pa.array(tags, pa.int32()), pa.array(counts)
-        before = tokens[max(len(tokens) - most_words + 1, 0) :]
 
 
 def phrase_counts(
