@@ -2,21 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.session import checkpoint_dir
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; a session without one gets its own."""
-    folder = checkpoint_dir(spark)
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="paddock-")
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+from paddock.session import shared_folder
 
 
 def new_path(spark: SparkSession, name: str) -> str:
