@@ -314,14 +314,18 @@ def without_repeats(documents: DataFrame, length: int = 50, keep: Sequence[str]
         compare, "mark bigint, spans array<struct<first: bigint, last: bigint, owner: bigint>>"
     )
     earlier = F.filter("spans", lambda s: s["owner"] < F.col("id"))
-    removed = (
+    repeated = (
         found.where("row is not null").select("row", "id", "start", "mark").join(owners, "mark")
         .select("row", F.transform(
             earlier, lambda s: F.struct((F.col("start") + s["first"]).alias("a"), (F.col("start") + s["last"] + length).alias("b"))
         ).alias("spans"))
         .where(F.size("spans") > 0)
         .groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-        .union(copies.select("row", F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("size").alias("b")))))
+    )
+    # Written before the texts are shuffled again, so that pieces and texts don't fill the disk together.
+    removed = stored(
+        repeated.union(copies.select("row", F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("size").alias("b"))))),
+        "repeated-spans",
     )
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

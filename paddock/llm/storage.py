@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +16,27 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Spark removes the shuffle files of each query in this block as soon as the query has ended."""
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
+
+
 def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back.
 
     The copy outlives executors, cuts the lineage and lets later reads prune columns, and rows too
-    where they ask for values of column ``by``.
+    where they ask for values of column ``by``. The shuffles that made it give their disk back at once.
     """
     path = new_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").partitionBy(*([by] if by else [])).parquet(path)
+    with _shuffles_removed(df.sparkSession):
+        df.write.option("compression", "zstd").partitionBy(*([by] if by else [])).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
