@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,6 +106,32 @@ def _piece_rows(**columns: Sequence) -> pa.RecordBatch:
     ], list(names))
 
 
+def _span_rows(mark: np.ndarray, first: np.ndarray, last: np.ndarray, owner: np.ndarray) -> pa.RecordBatch:
+    """A row per mark with its spans; spans of one mark are neighbours."""
+    starts = np.flatnonzero(np.concatenate([[True], mark[1:] != mark[:-1]])) if len(mark) else np.empty(0, np.int64)
+    spans = pa.StructArray.from_arrays([pa.array(c) for c in (first, last, owner)], ["first", "last", "owner"])
+    offsets = pa.array(np.append(starts, len(mark)), pa.int32())
+    return pa.RecordBatch.from_arrays([pa.array(mark[starts]), pa.ListArray.from_arrays(offsets, spans)], ["mark", "spans"])
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, sorted by their first column, cut only where its value changes."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch.column(0).to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if waiting and (cut or waiting[-1].column(0)[-1].as_py() != keys[-1]):
+            yield pa.concat_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        elif cut:
+            yield batch.slice(0, cut)
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _shared_prefix(one: bytes, other: bytes) -> int:
     n = min(len(one), len(other))
     differ = int.from_bytes(one[:n]) ^ int.from_bytes(other[:n])
@@ -260,48 +287,45 @@ def without_repeats(documents: DataFrame, length: int = 50, keep: Sequence[str]
     )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Spans of each piece with their first owner; only anchors with several owners need a look at bytes."""
         waiting: list[tuple] = []
         size = 0
 
         def result() -> pa.RecordBatch:
-            owners = defaultdict(set)
-            for x in waiting:
-                owners[x[0]].add(x[2])
-            several = [k for k, x in enumerate(waiting) if len(owners[x[0]]) > 1]
-            runs = [[(0, len(x[4]) - length, x[2])] for x in waiting]
-            if several:
-                parts = shared_parts([waiting[k][0] for k in several], [waiting[k][4] for k in several])
-                least: dict[bytes, int] = {}
-                kinds = defaultdict(set)
-                for k, (a, b) in zip(several, parts):
-                    if b - a >= length:
-                        part = waiting[k][4][a:b]
-                        least[part] = min(waiting[k][2], least.get(part, waiting[k][2]))
-                        kinds[waiting[k][0]].add(part)
-                found = {p: [(0, len(p) - length, o)] for p, o in least.items()}
-                unlike = sorted(set().union(*(own for own in kinds.values() if len(own) > 1)))
-                if unlike:
-                    found.update(zip(unlike, first_owners(unlike, [least[p] for p in unlike], length)))
-                for k, (a, b) in zip(several, parts):
-                    if b - a >= length:
-                        whole = runs[k][0]
-                        runs[k] = [(a + i, a + j, o) for i, j, o in found[waiting[k][4][a:b]]]
-                        if a:
-                            runs[k].append((0, a - 1, whole[2]))
-                        if b - length < whole[1]:
-                            runs[k].append((b - length + 1, whole[1], whole[2]))
-            rows = [
-                (x[1], [{"first": a, "last": b, "owner": o} for a, b, o in own if o < x[3]])
-                for x, own in zip(waiting, runs)
-            ]
-            mark, spans = zip(*[r for r in rows if r[1]]) if any(r[1] for r in rows) else ((), ())
-            return pa.RecordBatch.from_arrays([
-                pa.array(mark, pa.int64()),
-                pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("owner", pa.int64())]))),
-            ], ["mark", "spans"])
-
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
+            parts = shared_parts([x[0] for x in waiting], [x[4] for x in waiting])
+            least: dict[bytes, int] = {}
+            kinds = defaultdict(set)
+            for x, (a, b) in zip(waiting, parts):
+                if b - a >= length:
+                    part = x[4][a:b]
+                    least[part] = min(x[2], least.get(part, x[2]))
+                    kinds[x[0]].add(part)
+            found = {p: [(0, len(p) - length, o)] for p, o in least.items()}
+            unlike = sorted(set().union(*(own for own in kinds.values() if len(own) > 1)))
+            if unlike:
+                found.update(zip(unlike, first_owners(unlike, [least[p] for p in unlike], length)))
+            rows = []
+            for (_, mark, owner, most, piece), (a, b) in zip(waiting, parts):
+                end = len(piece) - length
+                runs = [(0, end, owner)]
+                if b - a >= length:
+                    runs = [(a + i, a + j, o) for i, j, o in found[piece[a:b]]]
+                    if a:
+                        runs.append((0, a - 1, owner))
+                    if b - length < end:
+                        runs.append((b - length + 1, end, owner))
+                rows += [(mark, *run) for run in runs if run[2] < most]
+            return _span_rows(*(np.array(c, np.int64) for c in (zip(*rows) if rows else ((),) * 4)))
+
+        for table in whole_groups(batches):
+            anchor, mark, least, most = (table.column(k).to_numpy() for k in range(4))
+            starts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+            several = np.minimum.reduceat(least, starts) < np.maximum.reduceat(least, starts)
+            several = np.repeat(several, np.diff(np.append(starts, len(anchor))))
+            last = pc.binary_length(table.column(4)).to_numpy().astype(np.int64) - length
+            plain = ~several & (least < most)
+            yield _span_rows(mark[plain], np.zeros(plain.sum(), np.int64), last[plain], least[plain])
+            for row in zip(*(c.to_pylist() for c in table.filter(pa.array(several)).columns)):
                 if size > _SORTED_BYTES and row[0] != waiting[-1][0]:
                     yield result()
                     waiting, size = [], 0

@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from paddock.llm.mixing import mix_sources, mixed_documents
 from paddock.llm.neighbours import nearest_vectors
 from paddock.llm.packing import pack_documents
 from paddock.llm.recurring import Frequencies
-from paddock.llm.repeated_passages import without_repeats
+from paddock.llm.repeated_passages import whole_groups, without_repeats
 from paddock.llm.shingle_join import near_duplicates
 from paddock.llm.token_lengths import at_limits, length_histogram, length_quantiles
 from paddock.llm.web_archive import archive_round_trip, base32_digest
@@ -249,3 +250,11 @@ def test_quality_on_held_out_labels(spark, sf001):
     labels = jobs.read(spark, sf001, "labels")
     rows = jobs.document_quality(spark, sf001).join(labels, "doc_id").where("held_out").toPandas()
     assert (rows["predicted"] == rows["quality"]).mean() >= 0.93
+
+
+def test_batches_are_cut_between_groups():
+    keys = [[1, 1, 2], [2], [2, 2], [3], [4, 4], [], [4, 5]]
+    batches = [pa.record_batch({"key": pa.array(k, pa.int64())}) for k in keys]
+    got = [b.column(0).to_pylist() for b in whole_groups(batches)]
+    assert sum(got, []) == sum(keys, [])
+    assert all(a[-1] != b[0] for a, b in zip(got, got[1:]))
