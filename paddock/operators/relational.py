@@ -97,6 +97,30 @@ def first_n_distinct(
     )
 
 
+def _sums_before(
+    totals: DataFrame, partition_by: Sequence[str], chunks: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """Per chunk, the sums (``__off_`` columns) of the ``__tot_`` columns over all earlier chunks."""
+    outer = [*partition_by, *chunks[:-1]]
+    earlier = (
+        Window.partitionBy(*outer).orderBy(chunks[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    within = totals.select(
+        *outer, chunks[-1],
+        *[F.coalesce(F.sum(f"__tot_{k}").over(earlier), F.lit(0)).alias(f"__off_{k}") for k in names],
+    )
+    if len(chunks) == 1:
+        return within
+    coarser = totals.groupBy(*outer).agg(*[F.sum(f"__tot_{k}").alias(f"__tot_{k}") for k in names])
+    before = _sums_before(coarser, partition_by, chunks[:-1], names).withColumnsRenamed(
+        {f"__off_{k}": f"__before_{k}" for k in names}
+    )
+    return within.join(before, outer).select(
+        *outer, chunks[-1],
+        *[(F.col(f"__off_{k}") + F.col(f"__before_{k}")).alias(f"__off_{k}") for k in names],
+    )
+
+
 def running_totals(
     df: DataFrame,
     partition_by: Sequence[str],
@@ -108,9 +132,10 @@ def running_totals(
 
     ``chunk_by`` must coarsen the order: every row of an earlier chunk sorts before every row of a
     later chunk (for example season and a band of rounds). Rows are summed inside each chunk with
-    a window partitioned by (key, chunk), chunk totals get their offsets from a window over the
-    small table of chunk totals, and offsets are added back. A key that holds a third of all rows
-    is therefore spread over many tasks. Partition keys and chunk columns must be non-NULL.
+    a window partitioned by (key, chunk), and the sums of all earlier chunks are added. Those are
+    worked out in levels, one per chunk column: bands within their season, then seasons. A key that
+    holds a third of all rows is therefore spread over many tasks, and no window over chunk totals
+    is longer than one chunk column has values. Partition keys and chunk columns must be non-NULL.
     """
     chunk_names = [f"__chunk{i}" for i in range(len(chunk_by))]
     base = df.select("*", *[c.alias(n) for c, n in zip(chunk_by, chunk_names)])
@@ -122,15 +147,7 @@ def running_totals(
     )
     local = base.select("*", *[F.sum(v).over(w_local).alias(f"__local_{k}") for k, v in sums.items()])
     totals = local.groupBy(*keys).agg(*[F.sum(v).alias(f"__tot_{k}") for k, v in sums.items()])
-    w_prev = (
-        Window.partitionBy(*partition_by)
-        .orderBy(*chunk_names)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = totals.select(
-        *keys,
-        *[F.coalesce(F.sum(f"__tot_{k}").over(w_prev), F.lit(0)).alias(f"__off_{k}") for k in sums],
-    )
+    offsets = _sums_before(totals, partition_by, chunk_names, list(sums))
     out = local.join(offsets, keys, "inner")
     return out.select(
         *df.columns,
