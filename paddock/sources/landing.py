@@ -236,13 +236,15 @@ def load_raw_layer(
 
 
 def reload_selected_tables(
-    spark: SparkSession, root: str, database: str, tables: Sequence[str], parallelism: int = 4
+    spark: SparkSession, root: str, database: str, tables: Sequence[str], parallelism: int = 4,
+    in_parts: Sequence[str] = (),
 ) -> DataFrame:
     """Reload only the chosen raw tables from new files; other tables keep their rows.
 
+    Tables named in ``in_parts`` arrive as folders of part files, which load in parallel.
     Unknown names fail the job before any table changes. Returns every raw table's row count and
     whether it was reloaded.
     """
     _check_names(tables)
-    load_raw_layer(spark, root, database, tables, parallelism)
+    load_raw_layer(spark, root, database, tables, parallelism, in_parts=in_parts)
     return raw_row_counts(spark, database, reloaded=list(tables))

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from paddock.sources.catalog import ensure_database
+from paddock.schemas import RAW_SCHEMAS
+from paddock.sources.catalog import ensure_database, replace_table
 from paddock.sources.landing import (
     PART_FILES,
     UnknownTables,
@@ -85,6 +86,17 @@ def test_tables_in_parts_pass_the_audit_and_load_in_parallel(spark, tmp_path):
     assert len(spark.table("parts_tests.statuses").inputFiles()) > 1
 
 
+def test_selected_tables_reload_from_part_files(spark, tmp_path):
+    ensure_database(spark, "reload_parts_tests", str(tmp_path / "db"))
+    for table, schema in RAW_SCHEMAS.items():
+        replace_table(spark, spark.createDataFrame([], schema), "reload_parts_tests", table)
+    root = str(tmp_path / "landing")
+    for n in range(3):
+        _write(f"{root}/statuses/part-{n}.csv", HEADER + f"{n},Finished\n")
+    counts = reload_selected_tables(spark, root, "reload_parts_tests", ["statuses"], in_parts=["statuses"])
+    assert [(r.table_name, r.row_count) for r in counts.where("reloaded").collect()] == [("statuses", 3)]
+
+
 def test_a_file_in_two_folders_is_not_loaded_twice(spark, tmp_path):
     root = str(tmp_path / "landing")
     for folder in ("one", "two"):
