@@ -25,7 +25,8 @@ def driver_strength(duels: DataFrame, damping: float = 0.85, tolerance: float =
 
     Shares that go to everyone only scale the solution, so rounds add up what duels pass on, starting
     from equal strengths, and the sum is scaled at the end. Each round is a join and an aggregation over
-    pairs of drivers.
+    pairs of drivers. Strengths go from executor to executor: broadcasting them, Spark would take all of
+    them through the driver in every round.
     """
     sides = F.inline(F.array(
         F.struct(F.col("driver_a").alias("loser"), F.col("driver_b").alias("winner"), F.col("b_ahead").alias("n")),
@@ -44,14 +45,13 @@ def driver_strength(duels: DataFrame, damping: float = 0.85, tolerance: float =
         return drivers.withColumn("strength", F.lit(0.0))
     # Strengths only grow from round to round; the round before comes along to tell by how much.
     strengths = drivers.select("driver_id", F.lit(1.0).alias("strength"), F.lit(0.0).alias("before"))
+    own = drivers.select("driver_id", F.lit(1.0).alias("strength"), F.lit(1.0).alias("before"))
     while True:
         for _ in range(_ROUNDS_PER_JOB):
-            received = passed_on.join(strengths, passed_on["loser"] == strengths["driver_id"]).groupBy("winner").agg(
-                *[F.sum(F.col("share") * F.col(c)).alias(f"to_{c}") for c in ("strength", "before")]
-            )
-            strengths = drivers.select("driver_id").join(
-                received.withColumnRenamed("winner", "driver_id"), "driver_id", "left"
-            ).select("driver_id", *[(1 + F.coalesce(f"to_{c}", F.lit(0.0))).alias(c) for c in ("strength", "before")])
+            received = passed_on.join(strengths.hint("shuffle_hash"), passed_on["loser"] == strengths["driver_id"])
+            strengths = received.select(
+                F.col("winner").alias("driver_id"), *[(F.col("share") * F.col(c)).alias(c) for c in ("strength", "before")]
+            ).unionByName(own).groupBy("driver_id").agg(*[F.sum(c).alias(c) for c in ("strength", "before")])
         strengths = checkpointed(strengths)
         growth, most, total = strengths.agg(
             F.max(1 - F.col("before") / F.col("strength")), F.max("strength"), F.sum("strength")

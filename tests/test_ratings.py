@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.plans import ratings
 from paddock.plans.careers import title_race_summary
 from paddock.plans.ratings import driver_strength, podium_forecast
 from paddock.sources.raw import folder_reader
@@ -30,6 +31,20 @@ def test_strength_equals_the_direct_solution(spark):
     assert [(got[d].duels_won, got[d].duels_lost) for d in drivers] == list(zip(lost.sum(0), all_lost))
 
 
+def test_rounds_do_not_broadcast_the_strengths(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.checkpoint()
+
+    monkeypatch.setattr(ratings, "checkpointed", noted)
+    duels = [(1, 2, 3, 1), (2, 3, 2, 2), (1, 3, 0, 1)]
+    driver_strength(spark.createDataFrame(duels, "driver_a bigint, driver_b bigint, a_ahead bigint, b_ahead bigint"))
+    rounds = [plan for plan in plans if "before" in plan]
+    assert rounds and not any("Broadcast" in plan for plan in rounds)
+
+
 def test_forecasts_beat_the_usual_share_and_see_no_outcome(spark, sf001):
     read = folder_reader(spark, sf001)
     results, races = read("results"), read("races")
