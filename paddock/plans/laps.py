@@ -18,6 +18,9 @@ from paddock.plans.careers import single_season_races
 
 _LAP_KEYS = ["raceId", "driverId"]
 
+# Laps that one task takes apart by race; it holds them in memory several times over.
+_LAPS_PER_TASK = 600_000
+
 
 def _distinct_laps(lap_times: DataFrame, *required: str) -> DataFrame:
     """Distinct lap rows with the required columns non-NULL, hash-partitioned by race.
@@ -25,11 +28,14 @@ def _distinct_laps(lap_times: DataFrame, *required: str) -> DataFrame:
     One shuffle by race serves the de-duplication and every later window or aggregation keyed
     by (race, driver) or (race, lap). A race holds at most its laps times its field, so no
     partition key is hot, and a driver present in most races is spread over all partitions.
+    The number of partitions follows the number of laps, because laps shuffle so compactly that
+    partitions sized by their bytes would hold many millions of them.
     """
+    tasks = max(1, -(-lap_times.count() // _LAPS_PER_TASK))
     rows = lap_times
     for c in required:
         rows = rows.where(F.col(c).isNotNull())
-    return rows.repartition("raceId").dropDuplicates()
+    return rows.repartition(tasks, "raceId").dropDuplicates()
 
 
 def single_row_races(races: DataFrame) -> DataFrame:
@@ -301,22 +307,27 @@ def pit_stop_strategy_mix(stg_pit_stops: DataFrame) -> DataFrame:
     return per_driver.groupBy("race_id", "stops_made").agg(F.count(F.lit(1)).alias("drivers"))
 
 
-def exact_lower_median(df: DataFrame, group_by: list[str], value: str) -> DataFrame:
-    """Per group, the value at position ceil(n/2) of its n non-NULL values in ascending order.
-
-    Values are first counted per (group, value), so a group with many rows crosses the shuffle as
-    one row per distinct value; running counts over those distinct values then pick the median
-    without holding a group's rows in one buffer.
-    """
+def _ranked_values(df: DataFrame, group_by: list[str], value: str) -> DataFrame:
+    """Per group and distinct non-NULL value: its count ``__c``, the count up to it and the group's."""
     hist = df.where(F.col(value).isNotNull()).groupBy(*group_by, value).agg(
         F.count(F.lit(1)).alias("__c")
     )
     group = Window.partitionBy(*group_by)
     running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.select(
-        *group_by, value, F.sum("__c").over(running).alias("__cum"),
+    return hist.select(
+        *group_by, value, "__c", F.sum("__c").over(running).alias("__cum"),
         F.sum("__c").over(group).alias("__n"),
     )
+
+
+def exact_lower_median(df: DataFrame, group_by: list[str], value: str) -> DataFrame:
+    """Per group, the value at position ceil(n/2) of its n non-NULL values in ascending order.
+
+    Values are first counted per (group, value), so a group with many rows crosses the shuffle as
+    one row per distinct value; running counts over those distinct values then pick the median
+    without holding a group's rows in one buffer.
+    """
+    ranked = _ranked_values(df, group_by, value)
     return ranked.where(F.col("__cum") >= F.ceil(F.col("__n") / 2)).groupBy(*group_by).agg(
         F.min(value).alias(f"median_{value}")
     )
@@ -421,16 +432,19 @@ def lap_time_outliers_by_race(lap_times: DataFrame, ratio: float = SLOW_LAP_RATI
     """Per race and driver: timed laps, median lap, laps slower than ``ratio`` times it, slowest.
 
     The median is the lap at position ceil(n/2) of the driver's n distinct timed laps in that
-    race, computed from per-value counts.
+    race, computed from per-value counts, which also tell how many laps were slow.
     """
     rows = _distinct_laps(lap_times, "raceId", "driverId", "lap", "milliseconds")
-    medians = _driver_race_medians(rows)
-    joined = rows.join(medians, _LAP_KEYS)
-    return joined.groupBy(*_LAP_KEYS).agg(
-        F.count(F.lit(1)).alias("timed_laps"),
+    ms, count = F.col("milliseconds"), F.col("__c")
+    in_upper_half = F.col("__cum") >= F.ceil(F.col("__n") / 2)
+    values = _ranked_values(rows, _LAP_KEYS, "milliseconds").withColumn(
+        "median_ms", F.min(F.when(in_upper_half, ms)).over(Window.partitionBy(*_LAP_KEYS))
+    )
+    return values.groupBy(*_LAP_KEYS).agg(
+        F.sum(count).alias("timed_laps"),
         F.first("median_ms").alias("median_ms"),
-        F.count_if(F.col("milliseconds") > F.col("median_ms") * ratio).alias("slow_laps"),
-        F.max("milliseconds").alias("slowest_ms"),
+        F.sum(F.when(ms > F.col("median_ms") * ratio, count).otherwise(0)).alias("slow_laps"),
+        F.max(ms).alias("slowest_ms"),
     ).select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "timed_laps",
         "median_ms", "slow_laps", "slowest_ms",

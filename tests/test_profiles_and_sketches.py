@@ -6,6 +6,7 @@ import duckdb
 import pandas as pd
 
 from paddock import jobs
+from paddock.plans import laps
 from paddock.schemas import RAW_TABLES
 
 # Unicode White_Space code points, for the brute-force blank and padding test.
@@ -92,3 +93,19 @@ def test_circuit_profile_quantiles_within_one_percent(spark, sf001):
             lo = values.searchsorted(value, "left")
             hi = values.searchsorted(value, "right")
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def _laps(spark, races: int, laps: int):
+    """Made-up timing of two drivers: every tenth lap takes twice as long."""
+    return spark.range(races * 2 * laps).selectExpr(
+        f"id div {2 * laps} AS raceId", f"id div {laps} % 2 AS driverId", f"id % {laps} + 1 AS lap", "1L AS position",
+        "'1:30.000' AS time", f"if(id % {laps} % 10 = 9, 180000, 90000 + id % {laps}) AS milliseconds",
+    )
+
+
+def test_partitions_follow_the_number_of_laps(spark, monkeypatch):
+    monkeypatch.setattr(laps, "_LAPS_PER_TASK", 100)
+    found = laps.lap_time_outliers_by_race(_laps(spark, 50, 20).union(_laps(spark, 1, 20)))
+    assert found.rdd.getNumPartitions() == 21
+    assert {tuple(r)[2:] for r in found.collect()} == {(20, 90010, 2, 180000)}
+    assert found.count() == 100
