@@ -422,12 +422,6 @@ def circuit_lap_time_profile(lap_times: DataFrame, races: DataFrame,
 SLOW_LAP_RATIO = 1.5
 
 
-def _driver_race_medians(rows: DataFrame) -> DataFrame:
-    return exact_lower_median(rows, ["raceId", "driverId"], "milliseconds").withColumnRenamed(
-        "median_milliseconds", "median_ms"
-    )
-
-
 def lap_time_outliers_by_race(lap_times: DataFrame, ratio: float = SLOW_LAP_RATIO) -> DataFrame:
     """Per race and driver: timed laps, median lap, laps slower than ``ratio`` times it, slowest.
 
@@ -457,10 +451,11 @@ def pit_stop_loss_by_circuit(
     """Per circuit: time lost per pit stop, from the laps into and out of the pit lane.
 
     A stop on lap L costs lap L plus lap L + 1 minus twice the driver's median lap in that race.
-    Stops without both laps timed are left out.
+    Stops without both laps timed are left out. The joins hold the stops in memory, which are few,
+    and let the laps pass by.
     """
     rows = _distinct_laps(lap_times, "raceId", "driverId", "lap", "milliseconds")
-    medians = _driver_race_medians(rows)
+    medians = exact_lower_median(rows, _LAP_KEYS, "milliseconds")
     laps = rows.select("raceId", "driverId", "lap", "milliseconds")
     stops = pit_stops.select("raceId", "driverId", "stop", "lap").where(
         F.col("raceId").isNotNull() & F.col("driverId").isNotNull() & F.col("lap").isNotNull()
@@ -470,12 +465,12 @@ def pit_stop_loss_by_circuit(
         "raceId", "driverId", (F.col("lap") - 1).alias("lap"), F.col("milliseconds").alias("out_ms")
     )
     measured = (
-        stops.join(in_lap, ["raceId", "driverId", "lap"])
-        .join(out_lap, ["raceId", "driverId", "lap"])
-        .join(medians, _LAP_KEYS)
+        stops.hint("shuffle_hash").join(in_lap, ["raceId", "driverId", "lap"])
+        .hint("shuffle_hash").join(out_lap, ["raceId", "driverId", "lap"])
+        .hint("shuffle_hash").join(medians, _LAP_KEYS)
         .join(single_row_races(races).where(F.col("circuitId").isNotNull())
               .select("raceId", "circuitId"), "raceId")
-        .withColumn("loss_ms", F.col("in_ms") + F.col("out_ms") - 2 * F.col("median_ms"))
+        .withColumn("loss_ms", F.col("in_ms") + F.col("out_ms") - 2 * F.col("median_milliseconds"))
     )
     return measured.groupBy("circuitId").agg(
         F.count(F.lit(1)).alias("stops_measured"),

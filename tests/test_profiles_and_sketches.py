@@ -109,3 +109,12 @@ def test_partitions_follow_the_number_of_laps(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 21
     assert {tuple(r)[2:] for r in found.collect()} == {(20, 90010, 2, 180000)}
     assert found.count() == 100
+
+
+def test_stop_losses_hold_the_stops_and_not_the_laps(spark):
+    stops = spark.createDataFrame([(0, 0, 1, 10), (1, 1, 1, 9), (1, 1, 2, 20)], "raceId long, driverId long, stop long, lap long")
+    races = spark.createDataFrame([(0, 7, 2020, 1), (1, 7, 2020, 2)], "raceId long, circuitId long, year long, round long")
+    found = laps.pit_stop_loss_by_circuit(_laps(spark, 2, 20), stops, races)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ShuffledHashJoin") == 3
+    # Laps 10 and 11 of the first stop, 9 and 10 of the second; the third has no lap after it.
+    assert [tuple(r) for r in found.collect()] == [(7, 2, 89989.0, 89988, 89990)]
