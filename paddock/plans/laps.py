@@ -394,27 +394,32 @@ def qualifying_session_progression(stg_qualifying: DataFrame) -> DataFrame:
     )
 
 
-def circuit_lap_time_profile(lap_times: DataFrame, races: DataFrame,
-                             accuracy: int = 10000) -> DataFrame:
-    """Per circuit: timed laps, races with timing, fastest lap, approximate median and p90.
+def circuit_lap_time_profile(lap_times: DataFrame, races: DataFrame) -> DataFrame:
+    """Per circuit: timed laps, races with timing, fastest lap, median and 90th percentile.
 
-    Quantiles come from fixed-size sketches, so a circuit that hosts far more races than the
-    others costs no more memory than any other.
+    Quantiles come from the number of laps per lap time, so a circuit that hosts far more races than
+    the others costs little more memory than any other. Laps meet the table of races in memory instead
+    of being sorted for it.
     """
     laps = lap_times.where(F.col("milliseconds").isNotNull()).select("raceId", "milliseconds")
     venues = single_row_races(races).where(F.col("circuitId").isNotNull()).select(
         "raceId", "circuitId"
     )
-    rows = laps.join(venues, "raceId")
-    q = rows.groupBy("circuitId").agg(
-        F.count(F.lit(1)).alias("timed_laps"),
-        F.count_distinct("raceId").alias("races"),
-        F.min("milliseconds").alias("best_ms"),
-        F.percentile_approx("milliseconds", [0.5, 0.9], accuracy).alias("q"),
+    rows = laps.join(venues.hint("shuffle_hash"), "raceId")
+    quantiles = _ranked_values(rows, ["circuitId"], "milliseconds").groupBy("circuitId").agg(*[
+        F.min(F.when(100 * F.col("__cum") >= percent * F.col("__n"), F.col("milliseconds"))).alias(name)
+        for name, percent in (("median_ms", 50), ("p90_ms", 90))
+    ])
+    by_race = laps.groupBy("raceId").agg(
+        F.count(F.lit(1)).alias("laps"), F.min("milliseconds").alias("best_ms")
+    )
+    totals = by_race.join(venues, "raceId").groupBy("circuitId").agg(
+        F.sum("laps").alias("timed_laps"),
+        F.count(F.lit(1)).alias("races"),
+        F.min("best_ms").alias("best_ms"),
     )
-    return q.select(
-        F.col("circuitId").alias("circuit_id"), "timed_laps", "races", "best_ms",
-        F.col("q")[0].alias("median_ms"), F.col("q")[1].alias("p90_ms"),
+    return totals.join(quantiles, "circuitId").select(
+        F.col("circuitId").alias("circuit_id"), "timed_laps", "races", "best_ms", "median_ms", "p90_ms",
     )
 
 

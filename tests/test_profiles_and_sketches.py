@@ -118,3 +118,16 @@ def test_stop_losses_hold_the_stops_and_not_the_laps(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("ShuffledHashJoin") == 3
     # Laps 10 and 11 of the first stop, 9 and 10 of the second; the third has no lap after it.
     assert [tuple(r) for r in found.collect()] == [(7, 2, 89989.0, 89988, 89990)]
+
+
+def test_lap_profile_does_not_sort_laps(spark):
+    races = spark.createDataFrame([(i, i % 2, 2020, i) for i in range(5)], "raceId long, circuitId long, year long, round long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = laps.circuit_lap_time_profile(_laps(spark, 6, 20), races)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(map(tuple, found.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan
+    assert rows == [(0, 120, 3, 90000, 90010, 90018), (1, 80, 2, 90000, 90010, 90018)]
