@@ -95,18 +95,32 @@ def _records(spark: SparkSession, root: str, table: str, layout: str) -> DataFra
     return csv_records(file_lines(spark, *_place(root, table, layout))).where("not is_first").select("record")
 
 
+# Bytes from which a file is too much for one task.
+LARGE_FILE = 256 << 20
+
+
+def _has_large_file(spark: SparkSession, folder: str, pattern: str) -> bool:
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+        .load(folder).select("length")
+    )
+    return not files.where(F.col("length") >= LARGE_FILE).isEmpty()
+
+
 def read_landing_csv(
     spark: SparkSession, root: str, table: str, multiline: bool = True,
-    layout: str = SINGLE_FILE, in_blocks: bool = False,
+    layout: str = SINGLE_FILE, in_blocks: bool | None = None,
 ) -> DataFrame:
     """Typed scan of a table's landing files under ``root`` with the declared raw schema.
 
     ``layout`` names the files relative to the root: the last part is a file-name pattern,
     matched in every folder below (``{table}.csv`` by default, or ``{table}/*.csv`` for a folder
     of parts). ``multiline`` accepts line breaks inside quoted fields; it makes each file one
-    split. For a large file with line breaks, ``in_blocks`` lets many tasks read it; they go over it
-    twice.
+    split. With ``in_blocks`` many tasks read such a file; they go over it twice. Unless told, they do
+    so for tables with a file of ``LARGE_FILE`` bytes or more.
     """
+    if in_blocks is None:
+        in_blocks = multiline and _has_large_file(spark, *_place(root, table, layout))
     if in_blocks:
         row = F.from_csv("record", RAW_SCHEMAS[table].toDDL(), {"mode": "FAILFAST", **_AS_WRITTEN})
         return _records(steady_session(spark), root, table, layout).select(row.alias("row")).select("row.*")
@@ -167,7 +181,7 @@ def landing_rejects(
 
 def load_raw_table(
     spark: SparkSession, root: str, table: str, database: str, multiline: bool = True,
-    layout: str = SINGLE_FILE, in_blocks: bool = False,
+    layout: str = SINGLE_FILE, in_blocks: bool | None = None,
 ) -> str:
     """Load one table's landing files into its raw table, replacing the old rows only on success.
 
@@ -216,7 +230,7 @@ def load_raw_layer(
     """Load the given landing files into raw tables, several tables at once.
 
     Tables named in ``in_parts`` arrive as folders of part files, which load in parallel. Those
-    named in ``in_blocks`` are so large that many tasks should read each file.
+    named in ``in_blocks``, and those with a large file, are read by many tasks per file.
 
     Each table is replaced on its own: a table whose file fails keeps its previous rows. Loads run
     as concurrent Spark jobs from a small thread pool; the first failure is raised after all loads
@@ -226,7 +240,7 @@ def load_raw_layer(
     ensure_database(spark, database)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = {t: pool.submit(load_raw_table, spark, root, t, database, multiline,
-                                  PART_FILES if t in in_parts else layout, t in in_blocks)
+                                  PART_FILES if t in in_parts else layout, t in in_blocks or None)
                    for t in tables}
     errors = {t: f.exception() for t, f in futures.items() if f.exception() is not None}
     if errors:

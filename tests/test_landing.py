@@ -7,6 +7,7 @@ import os
 import pytest
 
 from paddock.schemas import RAW_SCHEMAS
+from paddock.sources import landing
 from paddock.sources.catalog import ensure_database, replace_table
 from paddock.sources.landing import (
     PART_FILES,
@@ -108,3 +109,20 @@ def test_a_file_in_two_folders_is_not_loaded_twice(spark, tmp_path):
 def test_unknown_table_names_are_rejected(spark, tmp_path):
     with pytest.raises(UnknownTables):
         reload_selected_tables(spark, str(tmp_path), "landing_tests", ["results", "nope"])
+
+
+def test_many_tasks_load_a_large_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "LARGE_FILE", 10_000)
+    root = str(tmp_path / "landing")
+    lines = [f'{i},"status {i},\nsecond line"\n' for i in range(1000)]
+    _write(f"{root}/statuses.csv", HEADER + "".join(lines))
+    ensure_database(spark, "large_file_tests", str(tmp_path / "db"))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1000")
+    try:
+        assert read_landing_csv(spark, root, "statuses").rdd.getNumPartitions() > 1
+        load_raw_layer(spark, root, "large_file_tests", ["statuses"])
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(map(tuple, spark.table("large_file_tests.statuses").collect())) == [
+        (i, f"status {i},\nsecond line") for i in range(1000)
+    ]
