@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -107,6 +107,18 @@ def _has_large_file(spark: SparkSession, folder: str, pattern: str) -> bool:
     return not files.where(F.col("length") >= LARGE_FILE).isEmpty()
 
 
+def _files(spark: SparkSession, pattern: str, schema: StructType, multiline: bool = True) -> DataFrameReader:
+    """A reader of the landing files whose names match ``pattern``."""
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .options(**_AS_WRITTEN)
+        .option("multiLine", str(multiline).lower())
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+    )
+
+
 def read_landing_csv(
     spark: SparkSession, root: str, table: str, multiline: bool = True,
     layout: str = SINGLE_FILE, in_blocks: bool | None = None,
@@ -125,16 +137,21 @@ def read_landing_csv(
         row = F.from_csv("record", RAW_SCHEMAS[table].toDDL(), {"mode": "FAILFAST", **_AS_WRITTEN})
         return _records(steady_session(spark), root, table, layout).select(row.alias("row")).select("row.*")
     path, pattern = _place(root, table, layout)
-    return (
-        spark.read.schema(RAW_SCHEMAS[table])
-        .option("header", "true")
-        .option("mode", "FAILFAST")
-        .options(**_AS_WRITTEN)
-        .option("multiLine", str(multiline).lower())
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .csv(path)
-    )
+    return _files(spark, pattern, RAW_SCHEMAS[table], multiline).option("mode", "FAILFAST").csv(path)
+
+
+def _malformed(spark: SparkSession, root: str, table: str, layout: str) -> DataFrame:
+    """The records that the strict load would stop at: their columns as far as they fit, and ``record``, their text."""
+    schema = StructType([*RAW_SCHEMAS[table], StructField("record", StringType())])
+    # Without pruning, records are also checked for the number of their fields.
+    options = {"columnNameOfCorruptRecord": "record", "columnPruning": "false"}
+    path, pattern = _place(root, table, layout)
+    if _has_large_file(spark, path, pattern):
+        row = F.from_csv("record", schema.toDDL(), {**options, **_AS_WRITTEN})
+        rows = _records(steady_session(spark), root, table, layout).select(row.alias("row")).select("row.*")
+    else:
+        rows = _files(spark, pattern, schema).options(**options).csv(path)
+    return rows.where("record is not null")
 
 
 def landing_rejects(
@@ -148,15 +165,14 @@ def landing_rejects(
     without a column. Repeated records are listed each time.
     """
     _check_names(tables)
-    steady = steady_session(spark)
     found = []
     for table in tables:
         schema = RAW_SCHEMAS[table]
         names = schema.fieldNames()
         texts = ", ".join(f"`{n}` STRING" for n in names)
-        rows = _records(steady, root, table, PART_FILES if table in in_parts else SINGLE_FILE).select(
+        rows = _malformed(spark, root, table, PART_FILES if table in in_parts else SINGLE_FILE).select(
             F.from_csv("record", texts, _AS_WRITTEN).alias("text"),
-            F.from_csv("record", schema.toDDL(), _AS_WRITTEN).alias("typed"),
+            F.struct(*names).alias("typed"),
             # Commas outside quotes separate fields.
             F.size(F.split(F.regexp_replace("record", '"[^"]*"', ""), ",")).alias("fields"),
         )

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from paddock.sources import landing
 from paddock.sources.landing import landing_rejects, read_landing_csv
 
 HEADER = ["driverId", "driverRef", "number", "code", "forename", "surname", "dob", "nationality", "url"]
@@ -40,8 +41,10 @@ def test_blocks_give_the_rows_of_one_task(spark, tmp_path, small_blocks):
     assert Counter(map(tuple, read_landing_csv(spark, str(tmp_path), "drivers").collect())) == expected
 
 
-def test_rejects_are_what_stops_the_load(spark, tmp_path):
+@pytest.mark.parametrize("large_file", [landing.LARGE_FILE, 1])
+def test_rejects_are_what_stops_the_load(spark, tmp_path, monkeypatch, large_file):
     """Made-up damage in two files; the third is sound."""
+    monkeypatch.setattr(landing, "LARGE_FILE", large_file)
     (tmp_path / "statuses.csv").write_text('statusId,status\r\n1,ok\r\n"2","a ""b"", c"\r\nx,bad\r\n3\r\n3\r\n')
     (tmp_path / "pit_stops.csv").write_text(
         "raceId,driverId,stop,lap,time,duration,milliseconds\n1,2,,12.5,t,d,7\n9,\\N,1,1,t,d, 5\n8,1,1,1,t,d,5,6\n"
@@ -58,3 +61,15 @@ def test_rejects_are_what_stops_the_load(spark, tmp_path):
     })
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILFAST"):
         read_landing_csv(spark, str(tmp_path), "pit_stops", in_blocks=True).collect()
+
+
+def test_rejects_of_ordinary_files_need_no_python(spark, tmp_path):
+    """Made-up laps: Spark's reader finds the two bad records, one with a line break, and only these are looked at."""
+    laps = "".join(f'{k},1,1,1,"1:\n{k}",{"x" if k in (7, 1900) else 5}\n' for k in range(2000))
+    (tmp_path / "lap_times.csv").write_text("raceId,driverId,lap,position,time,milliseconds\n" + laps)
+    found = landing_rejects(spark, str(tmp_path), ["lap_times"])
+    assert "InArrow" not in found._jdf.queryExecution().toString()
+    assert found.count() == 2
+    assert sorted(map(tuple, found.collect())) == [
+        ("lap_times.csv", "milliseconds", "1900", "x"), ("lap_times.csv", "milliseconds", "7", "x"),
+    ]
