@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,16 +77,23 @@ def apply_result_deliveries(
             "dim_constructors": ("constructor_id", lambda rows, ids: marts.dim_constructors(rows)),
             "dim_circuits": ("circuit_id", circuits),
         }
+
+        def bring_up_to_date(name: str) -> tuple[int, int]:
+            key, build = builders[name]
+            touched = changes.select(key).distinct()
+            before = spark.table(f"{ns.marts}.{name}")
+            after = reusable(build(_of(fact, touched, "left_semi"), touched))
+            counts = _removed_and_added(changed_rows(_of(before, touched, "left_semi"), after))
+            if any(counts):
+                rows = _of(before, touched, "left_anti").unionByName(after)
+                replace_table(spark, rows, ns.marts, name)
+            return counts
+
         changed = dict.fromkeys(MART_NAMES, (0, 0))
         if not changes.isEmpty():
-            for name, (key, build) in builders.items():
-                touched = changes.select(key).distinct()
-                before = spark.table(f"{ns.marts}.{name}")
-                after = reusable(build(_of(fact, touched, "left_semi"), touched))
-                changed[name] = _removed_and_added(changed_rows(_of(before, touched, "left_semi"), after))
-                if any(changed[name]):
-                    rows = _of(before, touched, "left_anti").unionByName(after)
-                    replace_table(spark, rows, ns.marts, name)
+            # The dimensions don't depend on each other: work them out at the same time.
+            with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+                changed |= zip(builders, pool.map(bring_up_to_date, builders))
             changed["fct_race_results"] = _removed_and_added(changes)
             replace_table(spark, fact, ns.marts, "fct_race_results", partition_by=partition_fact_by)
         rows = [(name, spark.table(f"{ns.marts}.{name}").count(), *changed[name]) for name in MART_NAMES]
